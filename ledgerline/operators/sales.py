@@ -86,8 +86,9 @@ def order_sales(crm: CrmTables, start, end, *, sort: bool = True) -> DataFrame:
         line_totals(crm, orders), orders,
         ["created_at", "phone_key", "client_name", "order_sum", "extra_expence", "shop_id",
          "status_id"])
-    shops = F.broadcast(crm.shops.select(
-        F.col("id").alias("shop_id"), F.col("title_eng").alias("project_name")))
+    # order_statuses is a fixed lookup and is broadcast; shops grows with the
+    # business, so AQE decides from its runtime size.
+    shops = crm.shops.select(F.col("id").alias("shop_id"), F.col("title_eng").alias("project_name"))
     statuses = F.broadcast(crm.order_statuses.select(
         F.col("id").alias("status_id"), F.col("slug").alias("order_status")))
     out = (facts.select("order_number", "h.*", "net_price", "item_count")
