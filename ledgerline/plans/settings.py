@@ -18,8 +18,10 @@ HISTORY = ("2018-01-01 00:00:00", "2020-06-30 23:59:59")
 SALES_SEED = "2017-01-01 00:00:00"      # mark of an empty order-sales table
 SALES_STEP_DAYS = 30                     # catch-up step of the order-sales load
 RESTATE_MONTHS = 6                       # restatement horizon
-CALLS_SEED = 1514851199                  # 2018-01-02 00:00:00 minus one second
-CALLS_STEP_SECONDS = 864_000             # 10 days
+CALLS_START = "2018-01-02 00:00:00"      # first second an empty calls table loads
+CALLS_SEED = 1514851199                  # CALLS_START minus one second, as epoch seconds
+CALLS_STEP_DAYS = 10                     # catch-up step of the calls load
+CALLS_STEP_SECONDS = 864_000             # the same step in seconds
 CALLS_MAX_LAG_SECONDS = 2_629_743        # lag beyond which a calls range is capped
 STATS_SEED = ("2017-03-01", "2017-03-11")  # first window of an empty cost table
 STATS_WINDOW_DAYS = 11                   # days per ad-stats request
