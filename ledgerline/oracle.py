@@ -13,7 +13,19 @@ from importlib import resources
 SQL_FILES = {
     "order_sales": "order_sales_window.sql",
     "order_sales_legacy": "order_sales_legacy_window.sql",
+    "orders_by_day": "orders_by_day_synced.sql",
     "orders_by_month": "orders_by_month_synced.sql",
+    "orders_by_year": "orders_by_year_synced.sql",
+    "sync_order_sales": "synced_order_sales.sql",
+    "customer_lifetime_value": "customer_lifetime_value.sql",
+    "duplicate_order_numbers": "duplicate_order_numbers.sql",
+    "orphan_order_lines": "orphan_order_lines.sql",
+    "lines_missing_cost": "lines_missing_cost.sql",
+    "top_variants_by_lines": "top_variants_by_lines.sql",
+    "order_status_funnel": "order_status_funnel.sql",
+    "new_vs_returning_customers": "new_vs_returning_customers.sql",
+    "cohort_retention": "cohort_retention.sql",
+    "crm_snapshot_check": "crm_snapshot_check.sql",
 }
 
 

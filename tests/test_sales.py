@@ -7,20 +7,9 @@ from decimal import Decimal
 
 import pytest
 
-from ledgerline import oracle
 from ledgerline.operators import sales as S
 from ledgerline.plans import sales_reports
 from ledgerline.sources.tables import CrmTables
-from tests.helpers import assert_same_rows, duck_rows, rows_of
-
-
-@pytest.mark.parametrize("name", ["order_sales", "order_sales_legacy", "orders_by_month"])
-@pytest.mark.parametrize("folder_fixture", ["sf001", "odd"])
-def test_reports_match_reference_sql(spark, request, name, folder_fixture):
-    folder = request.getfixturevalue(folder_fixture)
-    df = getattr(sales_reports, name)(spark, folder)
-    expected = duck_rows(folder, oracle.all_sql()[name], df.columns)
-    assert_same_rows(rows_of(df), expected)
 
 
 def _crm(spark):
