@@ -86,3 +86,30 @@ def read_ad_responses(spark: SparkSession, folder: str) -> DataFrame:
 def read_call_batches(spark: SparkSession, folder: str) -> DataFrame:
     """Landed telephony responses, one row per fetched range."""
     return read_table(spark, folder, "call_batches")
+
+
+def read_crm_jdbc(spark: SparkSession, url: str, properties: dict[str, str], *,
+                  partition_column: str = "id", bounds: dict[str, tuple[int, int]] | None = None,
+                  num_partitions: int = 10) -> CrmTables:
+    """Read the CRM tables straight from the operational database over JDBC.
+
+    Large tables are split into ``num_partitions`` range reads on their id
+    (``bounds`` gives each table's id range); keep ``num_partitions`` within
+    the database's connection budget.  Every table is checked against its
+    declaration like a Parquet extract.
+    """
+    bounds = bounds or {}
+    tables = {}
+    for name in ("order_lines", "crm_orders", "variants", "products", "line_statuses", "shops",
+                 "order_statuses"):
+        if name in bounds:
+            lower, upper = bounds[name]
+            df = spark.read.jdbc(url, name, column=partition_column, lowerBound=lower,
+                                 upperBound=upper, numPartitions=num_partitions,
+                                 properties=properties)
+        else:
+            df = spark.read.jdbc(url, name, properties=properties)
+        declared = schemas.INPUT_TABLES[name]
+        check_schema(df, declared, name)
+        tables[name] = df.select([df[f.name].cast(f.dataType).alias(f.name) for f in declared.fields])
+    return CrmTables(**tables)
