@@ -51,7 +51,12 @@ def accepted_calls(batches: DataFrame) -> DataFrame:
     Columns: batch_id, date_from, date_to, position and the 17 call fields
     with ``start`` as bigint.
     """
-    exploded = (decode_batches(batches).where(F.col("reason").isNull())
+    return calls_of(decode_batches(batches))
+
+
+def calls_of(decoded: DataFrame) -> DataFrame:
+    """``accepted_calls`` from batches already decoded by ``decode_batches``."""
+    exploded = (decoded.where(F.col("reason").isNull())
                 .select("batch_id", "date_from", "date_to",
                         F.posexplode("calls").alias("position", "c")))
     fields = [F.col("c.start").try_cast("bigint").alias("start")] + [
@@ -88,7 +93,11 @@ def rejected_batches(batches: DataFrame) -> DataFrame:
     ``retried`` is true when a later batch with the same date_from and
     date_to is accepted; it is one aggregate per range joined back.
     """
-    decoded = decode_batches(batches)
+    return rejected_of(decode_batches(batches))
+
+
+def rejected_of(decoded: DataFrame) -> DataFrame:
+    """``rejected_batches`` from batches already decoded by ``decode_batches``."""
     good = (decoded.where(F.col("reason").isNull())
             .groupBy("date_from", "date_to").agg(F.max("batch_id").alias("last_good")))
     return (decoded.where(F.col("reason").isNotNull())

@@ -78,14 +78,27 @@ def read_crm(spark: SparkSession, folder: str) -> CrmTables:
         "order_statuses")})
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Round-robin ``df`` over the cluster when it arrives in fewer splits than cores.
+
+    Landed responses are few rows with large JSON bodies; a file with one
+    row group is one split, which would leave the decoding to one task.
+    Well-split inputs are returned unchanged.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def read_ad_responses(spark: SparkSession, folder: str) -> DataFrame:
-    """Landed ad-analytics responses, one row per fetch."""
-    return read_table(spark, folder, "ad_responses")
+    """Landed ad-analytics responses, one row per fetch, spread for decoding."""
+    return spread(read_table(spark, folder, "ad_responses"))
 
 
 def read_call_batches(spark: SparkSession, folder: str) -> DataFrame:
-    """Landed telephony responses, one row per fetched range."""
-    return read_table(spark, folder, "call_batches")
+    """Landed telephony responses, one row per fetched range, spread for decoding."""
+    return spread(read_table(spark, folder, "call_batches"))
 
 
 def read_crm_jdbc(spark: SparkSession, url: str, properties: dict[str, str], *,
