@@ -16,7 +16,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerline.functions.calendar import iso_weekday, ts_lit, utc_date
+from ledgerline.functions.calendar import iso_weekday, ts_lit, utc_date, utc_hour_of_epoch
 from ledgerline.functions.keys import phone_digits
 from ledgerline.sources.tables import CrmTables
 
@@ -62,11 +62,17 @@ def order_features(crm: CrmTables) -> DataFrame:
         (F.length("client_name") > 40).cast("double").alias("long_name"),
         F.coalesce(F.col("shop_id"), F.lit(0)).cast("double").alias("shop"),
         iso_weekday(utc_date(F.col("created_at"))).cast("double").alias("weekday"),
+        # Hour of the UTC day in 3-hour blocks: night orders behave differently.
+        F.floor(utc_hour_of_epoch(F.unix_seconds("created_at")) / 3).cast("double").alias("hour_block"),
+        # Order value in half-e-fold bands, so large orders can differ non-linearly.
+        F.least(F.greatest(F.floor(F.log1p(F.greatest(amount, F.lit(0.0))) * 2) - 12, F.lit(0)),
+                F.lit(8)).cast("double").alias("value_band"),
     ).fillna(0.0)
 
 
 NUMERIC = ["log_sum", "non_positive_sum", "no_extra", "log_extra", "lines", "cost_ratio",
            "no_phone", "intl_phone", "log_prior", "cancel_rate", "long_name"]
+CATEGORICAL = ["shop", "weekday", "hour_block", "value_band"]
 
 
 def cancellation_scores(crm: CrmTables, train_before: str, score_from: str,
@@ -77,9 +83,9 @@ def cancellation_scores(crm: CrmTables, train_before: str, score_from: str,
     train = feats.where(F.col("created_at") < ts_lit(train_before))
     score = feats.where(F.col("created_at").between(ts_lit(score_from), ts_lit(score_to)))
     pipeline = Pipeline(stages=[
-        OneHotEncoder(inputCols=["shop", "weekday"], outputCols=["shop_vec", "weekday_vec"],
+        OneHotEncoder(inputCols=CATEGORICAL, outputCols=[c + "_vec" for c in CATEGORICAL],
                       handleInvalid="keep"),
-        VectorAssembler(inputCols=NUMERIC + ["shop_vec", "weekday_vec"], outputCol="raw"),
+        VectorAssembler(inputCols=NUMERIC + [c + "_vec" for c in CATEGORICAL], outputCol="raw"),
         StandardScaler(inputCol="raw", outputCol="features"),
         LogisticRegression(featuresCol="features", labelCol="label", regParam=0.01,
                            maxIter=100),
@@ -91,8 +97,8 @@ def cancellation_scores(crm: CrmTables, train_before: str, score_from: str,
 
 
 def revenue_forecast(facts: DataFrame, train_before: str, horizon_days: int,
-                     min_facts: int = 3000, level_days: int = 28,
-                     season_weeks: int = 12) -> DataFrame:
+                     min_facts: int = 3000, level_days: int = 112,
+                     season_weeks: int = 16) -> DataFrame:
     """Daily revenue forecast per shop for ``horizon_days`` from ``train_before``.
 
     forecast = level x weekday factor, where level is the mean daily revenue
