@@ -24,6 +24,41 @@ CANCELLED_STATUS = 5
 FINAL_STATUSES = (3, 4, 5, 6)   # shipped, done, cancelled, returned
 
 
+def prior_orders(orders: DataFrame) -> DataFrame:
+    """Add each order's count of the customer's earlier orders and earlier cancellations.
+
+    A distributed prefix sum in two passes, so a customer with a very large
+    share of orders never becomes one window: counts inside each (customer,
+    month) come from a window over that month; the months before come from
+    per-month totals accumulated over the customer's months (one row per
+    month) and joined back.  Orders without a phone have no earlier orders.
+    """
+    cancelled = (F.col("status_id") == CANCELLED_STATUS).cast("int")
+    keyed = orders.withColumn("month", F.trunc(utc_date(F.col("created_at")), "month"))
+    # Orders without a phone are their own customer, so they never pile up
+    # in one window partition.
+    who = F.coalesce(F.col("customer"), F.concat(F.lit("#"), F.col("id").cast("string")))
+    in_month = (Window.partitionBy(who, "month").orderBy("created_at", "id")
+                .rowsBetween(Window.unboundedPreceding, -1))
+    local = (keyed.withColumn("n_local", F.count(F.lit(1)).over(in_month))
+             .withColumn("c_local", F.coalesce(F.sum(cancelled).over(in_month), F.lit(0))))
+    months = keyed.where(F.col("customer").isNotNull()).groupBy("customer", "month").agg(
+        F.count(F.lit(1)).alias("n"), F.sum(cancelled).alias("c"))
+    before = Window.partitionBy("customer").orderBy("month").rowsBetween(
+        Window.unboundedPreceding, -1)
+    offsets = months.select("customer", "month",
+                            F.coalesce(F.sum("n").over(before), F.lit(0)).alias("n_before"),
+                            F.coalesce(F.sum("c").over(before), F.lit(0)).alias("c_before"))
+    with_offsets = local.join(offsets, ["customer", "month"], "left")
+    known = F.col("customer").isNotNull()
+    return with_offsets.select(
+        *orders.columns,
+        F.when(known, F.col("n_before") + F.col("n_local")).otherwise(0).cast("double")
+        .alias("prior_orders"),
+        F.when(known, F.col("c_before") + F.col("c_local")).otherwise(0).cast("double")
+        .alias("prior_cancelled"))
+
+
 def order_features(crm: CrmTables) -> DataFrame:
     """One feature row per order with a created_at."""
     orders = crm.crm_orders.where(F.col("created_at").isNotNull())
@@ -31,18 +66,7 @@ def order_features(crm: CrmTables) -> DataFrame:
     lines = (crm.order_lines.join(costs, "item_modification_id", "left")
              .groupBy("order_id").agg(F.count(F.lit(1)).alias("lines"),
                                       F.sum("prime_cost").alias("cogs")))
-    with_customer = orders.withColumn("customer", phone_digits(F.col("phone_key")))
-    # Orders without a phone are their own customer, so they never pile up
-    # in one window partition.
-    who = F.coalesce(F.col("customer"), F.concat(F.lit("#"), F.col("id").cast("string")))
-    earlier = (Window.partitionBy(who).orderBy("created_at", "id")
-               .rowsBetween(Window.unboundedPreceding, -1))
-    prior_n = F.when(F.col("customer").isNotNull(), F.count(F.lit(1)).over(earlier)).otherwise(0)
-    prior_cancel = F.when(F.col("customer").isNotNull(), F.sum(
-        (F.col("status_id") == CANCELLED_STATUS).cast("int")).over(earlier)).otherwise(0)
-    feats = (with_customer
-             .withColumn("prior_orders", F.coalesce(prior_n, F.lit(0)).cast("double"))
-             .withColumn("prior_cancelled", F.coalesce(prior_cancel, F.lit(0)).cast("double"))
+    feats = (prior_orders(orders.withColumn("customer", phone_digits(F.col("phone_key"))))
              .join(lines.withColumnRenamed("order_id", "id"), "id", "left"))
     amount = F.coalesce(F.col("order_sum").cast("double"), F.lit(0.0))
     return feats.select(

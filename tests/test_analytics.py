@@ -267,3 +267,24 @@ def test_cost_per_attributed_order(spark, sf001):
     expected_df = spark.createDataFrame(
         [(s, d, int(exp.get((s, d), 0))) for s, d in keys], "shop string, date date, attributed bigint")
     assert_same_rows(got, rows_of(expected_df))
+
+
+def test_caller_sessions_brute_force(spark, sf001):
+    calls = call_reports._calls(spark, sf001).where("call_type = '1'").toPandas()
+    calls["caller"] = calls.from_number.map(_digits)
+    calls = calls.dropna(subset=["caller"]).sort_values(["caller", "start", "entry_id"])
+    answered = calls.answer.str.fullmatch(r"[0-9]+").fillna(False) & (calls.answer != "0")
+    calls["answered"] = answered
+    expected = []
+    for caller, g in calls.groupby("caller"):
+        current = None
+        for row in g.itertuples():
+            if current and row.start - current[2] <= 1800:
+                current = [caller, current[1], row.start, current[3] + 1, current[4] + int(row.answered)]
+            else:
+                if current:
+                    expected.append(tuple(current))
+                current = [caller, row.start, row.start, 1, int(row.answered)]
+        expected.append(tuple(current))
+    got = sorted(tuple(r) for r in call_reports.caller_sessions(spark, sf001).collect())
+    assert got == sorted(expected)

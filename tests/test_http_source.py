@@ -1,0 +1,32 @@
+"""The HTTP range source fetches every request once and records failures as rows."""
+
+from __future__ import annotations
+
+import os
+
+from ledgerline.sources import http_api
+
+
+def test_round_trip_and_failures(spark, workdir):
+    # Made-up response bodies served from files for the test.
+    ranges = [(i * 10, i * 10 + 9) for i in range(20)]
+    for lo, hi in ranges[:-1]:
+        with open(os.path.join(workdir, f"{lo}_{hi}.json"), "w", encoding="utf-8") as fh:
+            fh.write(f'[{{"start":{lo},"entry_id":"e{lo}"}}]')
+    landed = http_api.fetch_call_ranges(spark, f"file://{workdir}/{{date_from}}_{{date_to}}.json",
+                                        ranges, retries=0, per_task=3)
+    rows = {(r.date_from, r.date_to): r.body for r in landed.collect()}
+    assert len(rows) == 20
+    assert rows[(0, 9)] == '[{"start":0,"entry_id":"e0"}]'
+    assert rows[(190, 199)] is None
+
+
+def test_stats_windows_carry_request_fields(spark, workdir):
+    with open(os.path.join(workdir, "shop_a_2020-03-01_2020-03-11.json"), "w") as fh:
+        fh.write('{"status":"success","data":[]}')
+    landed = http_api.fetch_stats_windows(
+        spark, f"file://{workdir}/{{project}}_{{date_from}}_{{date_to}}.json",
+        [("shop_a", "2020-03-01", "2020-03-11")], retries=0)
+    row = landed.first()
+    assert (row.project, row.date_from, row.date_to) == ("shop_a", "2020-03-01", "2020-03-11")
+    assert row.body == '{"status":"success","data":[]}'
