@@ -12,16 +12,15 @@ import uuid
 
 from pyspark.sql import SparkSession
 
-# Settings every ledgerline job relies on: UTC calendar arithmetic, runtime
-# re-planning (AQE coalesces small shuffles and splits skewed join partitions),
-# and last-value-wins for duplicate keys when maps are built.
+# Recommended settings: runtime re-planning (AQE coalesces small shuffles and
+# splits skewed join partitions) and a UTC session zone for displaying
+# timestamps.  Results do not depend on the session zone: reporting periods
+# are computed from epoch seconds.
 RECOMMENDED_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
-    "spark.sql.mapKeyDedupPolicy": "LAST_WIN",
-    "spark.sql.sources.partitionOverwriteMode": "dynamic",
 }
 
 
@@ -36,16 +35,6 @@ def build_session(app_name: str = "ledgerline", master: str | None = None,
     return builder.getOrCreate()
 
 
-def apply_job_conf(spark: SparkSession) -> None:
-    """Apply the settings that change results, on an existing session.
-
-    Only the settings that affect semantics are forced here: the UTC session
-    zone (calendar dates are UTC dates) and last-wins map keys.
-    """
-    spark.conf.set("spark.sql.session.timeZone", "UTC")
-    spark.conf.set("spark.sql.mapKeyDedupPolicy", "LAST_WIN")
-
-
 def shared_folder(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 

@@ -70,11 +70,6 @@ def utc_hour_of_epoch(seconds: Column) -> Column:
     return F.floor(F.pmod(seconds, F.lit(SECONDS_PER_DAY)) / 3600).cast("int")
 
 
-def add_months_keep_time(ts: Column, months: int) -> Column:
-    """Shift a timestamp by calendar months, clamping the day, keeping the time."""
-    return ts + F.make_interval(F.lit(0), F.lit(months))
-
-
 def whole_days_between(start: Column, end: Column) -> Column:
     """Whole days from ``start`` to ``end`` truncated toward zero (not midnights)."""
     seconds = F.unix_seconds(end) - F.unix_seconds(start)

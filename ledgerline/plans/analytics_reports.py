@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerline import config
 from ledgerline.operators import ads as A
 from ledgerline.operators import baskets as B
 from ledgerline.operators import customers as CU
@@ -26,17 +25,14 @@ FORECAST_DAYS = 30
 
 
 def _orders(spark: SparkSession, folder: str) -> DataFrame:
-    config.apply_job_conf(spark)
     return read_table(spark, folder, "crm_orders")
 
 
 def _facts(spark: SparkSession, folder: str) -> DataFrame:
-    config.apply_job_conf(spark)
     return S.order_sales(read_crm(spark, folder), *settings.HISTORY, sort=False)
 
 
 def _chosen(spark: SparkSession, folder: str) -> DataFrame:
-    config.apply_job_conf(spark)
     return A.chosen_until(read_ad_responses(spark, folder), settings.YESTERDAY)
 
 
@@ -147,7 +143,6 @@ def ad_cost_anomalies(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def cancellation_model(spark: SparkSession, folder: str) -> DataFrame:
-    config.apply_job_conf(spark)
     return M.cancellation_scores(read_crm(spark, folder), MODEL_TRAIN_BEFORE, *MODEL_SCORE)
 
 

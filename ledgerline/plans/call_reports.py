@@ -18,7 +18,6 @@ BACKFILL_MONTH = (epoch("2019-11-01 00:00:00"), epoch("2019-12-01 00:00:00") - 1
 
 
 def _batches(spark: SparkSession, folder: str) -> DataFrame:
-    config.apply_job_conf(spark)
     return read_call_batches(spark, folder)
 
 

@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from ledgerline import schemas
 from ledgerline.functions.calendar import (
-    add_months_keep_time, parse_utc, ts_lit, utc_date, utc_month, whole_days_between, year_start,
+    parse_utc, ts_lit, utc_date, utc_month, whole_days_between, year_start,
 )
 from ledgerline.operators import rollups as R
 from ledgerline.operators.sales import order_sales
@@ -82,7 +82,7 @@ def sales_next_range(target: DataFrame, as_of: str, *, seed: str = settings.SALE
             .select(
                 "last_created_at", "lag_days", "action",
                 F.when(F.col("action") == "load", F.col("next_from"))
-                .when(F.col("action") == "restate", add_months_keep_time(now, -horizon_months))
+                .when(F.col("action") == "restate", ts_lit(restatement_cutoff(as_of, horizon_months)))
                 .alias("from_ts"),
                 F.when(F.col("action") == "load", load_to)
                 .when(F.col("action") == "restate", now).alias("to_ts")))
@@ -178,7 +178,8 @@ def incremental_rollups(targets: SalesTargets, cutoff: str | datetime) -> DataFr
     cutoff_ts = ts_lit(cutoff)
     cutoff_day = utc_date(cutoff_ts)
     first = year_start(cutoff_day)
-    facts = targets.sales.read().where(F.col("created_at") >= F.to_timestamp(first))
+    first_second = F.timestamp_seconds(F.unix_date(first).cast("bigint") * 86_400)
+    facts = targets.sales.read().where(F.col("created_at") >= first_second)
     fresh = R.all_rollups(facts)
     starts = {"day": cutoff_day, "month": F.trunc(cutoff_day, "month"), "year": first}
     tables = {"day": targets.by_day, "month": targets.by_month, "year": targets.by_year}

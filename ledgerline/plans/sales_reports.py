@@ -14,19 +14,16 @@ from ledgerline.sources.tables import read_crm
 
 def order_sales(spark: SparkSession, folder: str) -> DataFrame:
     """Per-order sales fact of the standard monthly window, oldest first."""
-    config.apply_job_conf(spark)
     return S.order_sales(read_crm(spark, folder), *settings.SALES_WINDOW)
 
 
 def order_sales_legacy(spark: SparkSession, folder: str) -> DataFrame:
     """Legacy four-column fact (lines in status 4 or 5) of the standard window."""
-    config.apply_job_conf(spark)
     return S.order_sales_legacy(read_crm(spark, folder), *settings.SALES_WINDOW)
 
 
 def sales_sorted(spark: SparkSession, folder: str) -> DataFrame:
     """Delivery positions of the standard window's facts."""
-    config.apply_job_conf(spark)
     facts = S.order_sales(read_crm(spark, folder), *settings.SALES_WINDOW, sort=False)
     return S.sales_positions(facts)
 
@@ -38,7 +35,6 @@ def synced_facts(spark: SparkSession, folder: str, as_of: str = settings.AS_OF)
     ``as_of``, as a single fact computation; this builds the same rows
     without writing them.
     """
-    config.apply_job_conf(spark)
     return S.order_sales(read_crm(spark, folder), sync.first_load_start(), as_of,
                          sort=False)
 
@@ -57,14 +53,12 @@ def orders_by_year(spark: SparkSession, folder: str) -> DataFrame:
 
 def sync_order_sales(spark: SparkSession, folder: str) -> DataFrame:
     """Run a sync at the standard ``as_of`` into a fresh table under the shared folder."""
-    config.apply_job_conf(spark)
     targets = sync.SalesTargets.at(spark, config.new_work_folder(spark, "order-sales"))
     return sync.sync_order_sales(read_crm(spark, folder), targets, settings.AS_OF)
 
 
 def refresh_rollups(spark: SparkSession, folder: str) -> DataFrame:
     """Sync a fresh table at the standard ``as_of`` and return its refreshed rollups."""
-    config.apply_job_conf(spark)
     targets = sync.SalesTargets.at(spark, config.new_work_folder(spark, "order-sales"))
     sync.sync_order_sales(read_crm(spark, folder), targets, settings.AS_OF)
     return sync.read_rollups(targets)

@@ -5,7 +5,6 @@ from __future__ import annotations
 import datetime as dt
 from decimal import Decimal
 
-import pytest
 
 from ledgerline.operators import sales as S
 from ledgerline.plans import sales_reports
