@@ -48,3 +48,64 @@ def merge_sorted_ranges(batches):
     if cur_from is not None:
         runs.append((cur_from, cur_to))
     yield pd.DataFrame(runs, columns=["run_from", "run_to"], dtype="int64")
+
+
+def nearest_centre(points, centres):
+    """Index of the nearest centre for each point (ties to the lower index) and its distance."""
+    import numpy as np
+
+    d = np.sqrt(((points[:, None, :] - centres[None, :, :]) ** 2).sum(axis=2))
+    best = d.argmin(axis=1)
+    return best, d[np.arange(len(points)), best]
+
+
+def kmeans_round(centres, previous, columns):
+    """A ``mapInPandas`` function: per-partition sums of one Lloyd round.
+
+    Yields, for each centre, the member count, the feature sums and how many
+    members were assigned elsewhere under ``previous`` centres.
+    """
+    import numpy as np
+
+    cur = np.asarray(centres, dtype="float64")
+    prev = None if previous is None else np.asarray(previous, dtype="float64")
+
+    def run(batches):
+        k, width = cur.shape
+        counts = np.zeros(k, dtype="int64")
+        sums = np.zeros((k, width))
+        moved = np.zeros(k, dtype="int64")
+        for pdf in batches:
+            x = pdf[columns].to_numpy(dtype="float64")
+            if not len(x):
+                continue
+            seg, _ = nearest_centre(x, cur)
+            np.add.at(counts, seg, 1)
+            np.add.at(sums, seg, x)
+            if prev is not None:
+                before, _ = nearest_centre(x, prev)
+                np.add.at(moved, seg, (before != seg).astype("int64"))
+        out = {"segment": np.arange(k, dtype="int32"), "n": counts, "moved": moved}
+        for j, c in enumerate(columns):
+            out["sum_" + c] = sums[:, j]
+        yield pd.DataFrame(out)
+
+    return run
+
+
+def kmeans_assign(centres, columns, key):
+    """A ``mapInPandas`` function: each row's nearest centre and distance."""
+    import numpy as np
+
+    cur = np.asarray(centres, dtype="float64")
+
+    def run(batches):
+        for pdf in batches:
+            x = pdf[columns].to_numpy(dtype="float64")
+            if len(x):
+                seg, dist = nearest_centre(x, cur)
+            else:
+                seg, dist = np.zeros(0, dtype="int64"), np.zeros(0)
+            yield pd.DataFrame({key: pdf[key], "segment": seg.astype("int32"), "distance": dist})
+
+    return run
