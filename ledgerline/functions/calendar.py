@@ -7,7 +7,7 @@ periods; everything stays a built-in, code-generated expression.
 
 from __future__ import annotations
 
-from datetime import datetime, timezone
+from datetime import datetime, timedelta, timezone
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -75,3 +75,19 @@ def whole_days_between(start: Column, end: Column) -> Column:
     seconds = F.unix_seconds(end) - F.unix_seconds(start)
     return F.when(seconds >= 0, F.floor(seconds / SECONDS_PER_DAY)).otherwise(
         -F.floor(-seconds / SECONDS_PER_DAY)).cast("bigint")
+
+
+def period_bounds(day: str, unit: str) -> tuple[int, int]:
+    """First and last epoch second of the UTC day, month or year holding ``day``."""
+    start = parse_utc(day[:10])
+    if unit == "day":
+        end = start + timedelta(days=1)
+    elif unit == "month":
+        start = start.replace(day=1)
+        end = start.replace(year=start.year + start.month // 12, month=start.month % 12 + 1)
+    elif unit == "year":
+        start = start.replace(month=1, day=1)
+        end = start.replace(year=start.year + 1)
+    else:
+        raise ValueError(f"unknown period unit {unit!r}")
+    return int(start.timestamp()), int(end.timestamp()) - 1

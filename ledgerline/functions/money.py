@@ -29,8 +29,8 @@ def ad_cost(amount_text: Column) -> Column:
     JSON null (a null text) gives 0; text holding a decimal number is read
     exactly and rounded half toward +infinity; any other text gives null.
     """
-    exact = amount_text.try_cast("decimal(38,10)")
-    rounded = F.floor(exact + F.lit(0.5).cast("decimal(38,10)")).cast("bigint")
+    exact = amount_text.try_cast("decimal(38,18)")
+    rounded = F.floor(exact + F.lit(0.5).cast("decimal(38,18)")).cast("bigint")
     return (F.when(amount_text.isNull(), F.lit(0).cast("bigint"))
             .when(amount_text.rlike(DECIMAL_TEXT), rounded)
             .otherwise(F.lit(None).cast("bigint")))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerline import config
-from ledgerline.functions.calendar import epoch
+from ledgerline.functions.calendar import epoch, period_bounds
 from ledgerline.operators import call_analytics as CA
 from ledgerline.operators import calls as C
 from ledgerline.plans import calls_sync as sync
@@ -14,7 +14,7 @@ from ledgerline.sources.tables import read_call_batches, read_table
 
 AS_OF_EPOCH = epoch(settings.AS_OF)
 # The calendar month reloaded by the standard backfill: November 2019 UTC.
-BACKFILL_MONTH = (epoch("2019-11-01 00:00:00"), epoch("2019-12-01 00:00:00") - 1)
+BACKFILL_MONTH = period_bounds("2019-11-01", "month")
 
 
 def _batches(spark: SparkSession, folder: str) -> DataFrame:
