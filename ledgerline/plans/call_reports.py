@@ -72,6 +72,13 @@ def call_to_order_match(spark: SparkSession, folder: str) -> DataFrame:
     return CA.call_to_order_match(orders, _calls(spark, folder))
 
 
+def order_call_share(spark: SparkSession, folder: str) -> DataFrame:
+    """Share of orders placed within three days after an incoming call, per shop and month."""
+    orders = read_table(spark, folder, "crm_orders")
+    matches = CA.call_to_order_match(orders, _calls(spark, folder))
+    return CA.order_call_share(matches, orders, read_table(spark, folder, "shops"))
+
+
 def caller_sessions(spark: SparkSession, folder: str) -> DataFrame:
     return CA.caller_sessions(_calls(spark, folder))
 
