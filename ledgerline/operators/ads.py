@@ -43,7 +43,12 @@ def stats_days(responses: DataFrame) -> DataFrame:
     Columns: response_id, project, fetched_at, status, position, day, costs
     (text values, repeated keys resolved to the last), attributions.
     """
-    decoded = decode_responses(responses).where("is_object")
+    return days_of(decode_responses(responses))
+
+
+def days_of(decoded: DataFrame) -> DataFrame:
+    """``stats_days`` from responses already decoded by ``decode_responses``."""
+    decoded = decoded.where("is_object")
     return (decoded.select("response_id", "project", "fetched_at", "status",
                            F.posexplode("data").alias("position", "d"))
             .select("response_id", "project", "fetched_at", "status",
@@ -146,11 +151,16 @@ def rejected_responses(responses: DataFrame) -> DataFrame:
     date_from is successful with non-empty data.  The retry lookup is one
     aggregate per (project, date_from) joined back, not a pairwise search.
     """
+    return rejected_of(decode_responses(responses))
+
+
+def rejected_of(decoded: DataFrame) -> DataFrame:
+    """``rejected_responses`` from responses already decoded by ``decode_responses``."""
     reason = (F.when(F.col("no_body"), "no_body")
               .when(~F.col("is_object"), "bad_json")
               .when(F.col("status").isNull() | (F.col("status") != SUCCESS), "not_success")
               .when(F.col("data").isNull() | (F.size("data") == 0), "no_data"))
-    flagged = decode_responses(responses).withColumn("reason", reason)
+    flagged = decoded.withColumn("reason", reason)
     good = (flagged.where(F.col("reason").isNull())
             .groupBy("project", "date_from")
             .agg(F.max("response_id").alias("last_good")))

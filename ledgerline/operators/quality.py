@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerline.functions.calendar import utc_month
+from ledgerline.operators.lookups import broadcast_if_small
 from ledgerline.sources.tables import CrmTables
 
 
@@ -38,7 +39,8 @@ def crm_snapshot_check(crm: CrmTables) -> DataFrame:
     shared = (crm.crm_orders.groupBy("order_number").agg(F.count(F.lit(1)).alias("n"))
               .agg(F.coalesce(F.sum(F.when(F.col("n") > 1, F.col("n"))), F.lit(0))
                    .alias("shared_number")))
-    shops = crm.shops.select(F.col("id").alias("shop_id"), F.lit(True).alias("has_shop"))
+    shops = broadcast_if_small(crm.shops.select(F.col("id").alias("shop_id"),
+                                                F.lit(True).alias("has_shop")))
     statuses = F.broadcast(crm.order_statuses.select(
         F.col("id").alias("status_id"), F.lit(True).alias("has_status")))
     order_checks = (crm.crm_orders.join(shops, "shop_id", "left").join(statuses, "status_id", "left")

@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 
 from ledgerline.functions.calendar import ts_lit
 from ledgerline.functions.money import round_half_away
+from ledgerline.operators.lookups import shop_names
 from ledgerline.sources.tables import CrmTables
 
 SALES_COLUMNS = [
@@ -87,8 +88,8 @@ def order_sales(crm: CrmTables, start, end, *, sort: bool = True) -> DataFrame:
         ["created_at", "phone_key", "client_name", "order_sum", "extra_expence", "shop_id",
          "status_id"])
     # order_statuses is a fixed lookup and is broadcast; shops grows with the
-    # business, so AQE decides from its runtime size.
-    shops = crm.shops.select(F.col("id").alias("shop_id"), F.col("title_eng").alias("project_name"))
+    # business and is broadcast only after a size check.
+    shops = shop_names(crm.shops)
     statuses = F.broadcast(crm.order_statuses.select(
         F.col("id").alias("status_id"), F.col("slug").alias("order_status")))
     out = (facts.select("order_number", "h.*", "net_price", "item_count")
