@@ -1,4 +1,4 @@
-"""Reference SQL texts shipped beside the operators, used to test them.
+"""SQL statements of expected results, shipped beside the operators, used to test them.
 
 Each ``.sql`` file next to an operator module states, in plain SQL over the
 input tables, what one standard report returns.  Tests run it with DuckDB

@@ -1,4 +1,4 @@
-"""Order-sales facts and rollups against reference SQL and hand-built rows."""
+"""Order-sales facts and rollups against hand-built rows."""
 
 from __future__ import annotations
 
