@@ -74,13 +74,19 @@ class SnapshotTable:
 
     def read(self) -> DataFrame:
         """The newest committed snapshot, or an empty table if there is none."""
+        return self._read_stored().select(*[f.name for f in self.schema.fields])
+
+    def _stored_schema(self) -> T.StructType:
+        return T.StructType(self.schema.fields + [
+            T.StructField(name, T.StringType()) for name in self.partitions])
+
+    def _read_stored(self) -> DataFrame:
+        """The newest snapshot with its partition columns."""
         versions = self.versions()
         if not versions:
-            return self.spark.createDataFrame([], self.schema)
-        reader_schema = T.StructType(self.schema.fields + [
-            T.StructField(name, T.StringType()) for name in self.partitions])
-        df = self.spark.read.schema(reader_schema).parquet(self._version_path(versions[-1]))
-        return df.select(*[f.name for f in self.schema.fields])
+            return self.spark.createDataFrame([], self._stored_schema())
+        return self.spark.read.schema(self._stored_schema()).parquet(
+            self._version_path(versions[-1]))
 
     # -- writing ---------------------------------------------------------------
     def _prepared(self, df: DataFrame) -> DataFrame:
@@ -113,6 +119,35 @@ class SnapshotTable:
         else:
             self._write(df, self._version_path(versions[-1]), "append")
 
+    def replace_in_partitions(self, partition_filter: Column, condition: Column,
+                              rows: DataFrame) -> None:
+        """Replace rows matching ``condition`` by ``rows``, rewriting only their partitions.
+
+        ``partition_filter`` (on partition columns) must select every
+        partition holding a row that matches ``condition``; the scan is
+        pruned to it.  The touched partitions are rebuilt from their kept rows
+        (checkpointed first, since their folders are about to be replaced)
+        and the new rows, then swapped in with a dynamic partition overwrite
+        of the newest snapshot: other partitions are not read or written.
+        Each partition swap is a folder replacement at job commit.
+        """
+        if not self.partitions:
+            raise ValueError("replace_in_partitions needs a partitioned table")
+        versions = self.versions()
+        if not versions:
+            self.overwrite(rows)
+            return
+        parts = list(self.partitions)
+        stored = self._read_stored().where(partition_filter)
+        fresh = self._prepared(rows)
+        touched = (stored.where(condition).select(*parts)
+                   .unionByName(fresh.select(*parts)).distinct())
+        kept = (stored.join(touched, parts, "left_semi")
+                .where(~condition | condition.isNull())).checkpoint()
+        (kept.unionByName(fresh.select(*kept.columns)).write.mode("overwrite")
+         .option("partitionOverwriteMode", "dynamic").partitionBy(*parts)
+         .parquet(self._version_path(versions[-1])))
+
     def replace_where(self, condition: Column, rows: DataFrame) -> int:
         """New snapshot: current rows not matching ``condition`` plus ``rows``.
 

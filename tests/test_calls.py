@@ -170,3 +170,22 @@ def test_sessions_and_quantiles_hand_built(spark):
         "start bigint, entry_id string, call_type string, from_number string, answer string")
     sessions = sorted(tuple(r) for r in CA.caller_sessions(calls).collect())
     assert sessions == [("79000000001", 0, 100, 2, 1), ("79000000001", 2000, 2000, 1, 1)]
+
+
+def test_backfill_replaces_only_its_month(spark, sf001, workdir):
+    batches = call_reports._batches(spark, sf001)
+    targets = calls_sync.CallTargets.at(spark, workdir)
+    calls_sync.sync_calls(batches, targets, call_reports.AS_OF_EPOCH)
+    first, last = call_reports.BACKFILL_MONTH
+    # A made-up stale call inside the month, which the backfill must drop.
+    stale = spark.createDataFrame([(first + 5,) + (None,) * 10 + ("stale-entry",) + (None,) * 5],
+                                  schemas.CALLS)
+    targets.calls.append(stale)
+    outside_before = sorted(tuple(r) for r in targets.calls.read()
+                            .where(f"start < {first} or start > {last}").collect())
+    month = sorted(tuple(r) for r in calls_sync.backfill_calls_period(batches, targets, first, last).collect())
+    expected = sorted(tuple(r) for r in C.calls_table(batches).where(f"start between {first} and {last}").collect())
+    assert month == expected
+    outside_after = sorted(tuple(r) for r in targets.calls.read()
+                           .where(f"start < {first} or start > {last}").collect())
+    assert outside_after == outside_before
