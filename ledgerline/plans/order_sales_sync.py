@@ -47,7 +47,8 @@ class SalesTargets:
     @classmethod
     def at(cls, spark: SparkSession, folder: str) -> "SalesTargets":
         folder = folder.rstrip("/")
-        rollup = lambda name: SnapshotTable(spark, f"{folder}/{name}", schemas.ROLLUP)
+        rollup = lambda name: SnapshotTable(spark, f"{folder}/{name}", schemas.ROLLUP,
+                                            {"year": lambda: year_start(F.col("period"))})
         return cls(
             sales=SnapshotTable(spark, f"{folder}/order_sales", schemas.ORDER_SALES,
                                 {"created_month": lambda: utc_month(F.col("created_at"))}),
@@ -172,8 +173,10 @@ def incremental_rollups(targets: SalesTargets, cutoff: str | datetime) -> DataFr
     """Rewrite only rollup periods that contain or follow ``cutoff``.
 
     Facts are read from the start of the cutoff's year (the coarsest period
-    that can contain it); periods before each grain's cutoff period keep their
-    stored rows.  The result equals a full recompute.
+    that can contain it).  Each rollup table is partitioned by year, so only
+    the partitions of that year and later are read and rewritten; periods
+    before each grain's cutoff period keep their stored rows.  The result
+    equals a full recompute.
     """
     cutoff_ts = ts_lit(cutoff)
     cutoff_day = utc_date(cutoff_ts)
@@ -183,11 +186,12 @@ def incremental_rollups(targets: SalesTargets, cutoff: str | datetime) -> DataFr
     fresh = R.all_rollups(facts)
     starts = {"day": cutoff_day, "month": F.trunc(cutoff_day, "month"), "year": first}
     tables = {"day": targets.by_day, "month": targets.by_month, "year": targets.by_year}
+    moment = cutoff if isinstance(cutoff, datetime) else parse_utc(cutoff)
+    from_year = F.col("year") >= F.lit(f"{moment.year:04d}-01-01")
     for grain in R.GRAINS:
-        table = tables[grain]
-        kept = table.read().where(F.col("period") < starts[grain])
-        table.overwrite(kept.unionByName(
-            fresh[grain].where(F.col("period") >= starts[grain]).select(*R.ROLLUP_COLUMNS)))
+        affected = F.col("period") >= starts[grain]
+        tables[grain].replace_in_partitions(
+            from_year, affected, fresh[grain].where(affected).select(*R.ROLLUP_COLUMNS))
     return read_rollups(targets)
 
 
