@@ -158,3 +158,20 @@ def test_delete_after_keeps_rows_at_cutoff(spark, workdir):
     targets.sales.overwrite(df)
     left = sorted(r.order_number for r in sync.delete_after(targets, "2020-01-01 12:00:00").collect())
     assert left == ["a", "c"]
+
+
+def test_sync_restates_when_one_day_behind(spark, crm, workdir):
+    targets = sync.SalesTargets.at(spark, workdir)
+    loaded = S.order_sales(crm, sync.first_load_start(), "2020-05-31 00:00:00", sort=False)
+    targets.sales.overwrite(loaded)
+    decision = sync.sales_next_range(targets.sales.read(), "2020-06-01 12:00:00").first()
+    assert decision.action == "restate"
+    result = sync.sync_order_sales(crm, targets, "2020-06-01 12:00:00")
+    cutoff = epoch("2019-12-01 12:00:00")
+    # Rows at or before the cutoff stay exactly as loaded (an order number
+    # shared across the cutoff keeps its merged row there).
+    prior = loaded.where(F.col("created_at") <= F.timestamp_seconds(F.lit(cutoff)))
+    fresh = S.order_sales(crm, cutoff + 1, "2020-06-01 12:00:00", sort=False)
+    assert_same_rows(rows_of(result), rows_of(prior.unionByName(fresh)))
+    day_total = targets.by_day.read().agg(F.sum("order_count")).first()[0]
+    assert day_total == result.count()
