@@ -18,6 +18,7 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 _SUCCESS = "_SUCCESS"
@@ -148,6 +149,43 @@ class SnapshotTable:
          .option("partitionOverwriteMode", "dynamic").partitionBy(*parts)
          .parquet(self._version_path(versions[-1])))
 
+    def replace_keys(self, keys: DataFrame, rows: DataFrame) -> None:
+        """Replace every row whose key matches a row of ``keys`` by ``rows``.
+
+        ``keys`` holds the key columns, which must be enough to derive the
+        partition columns (for example a date for a month partition).  Only
+        the partitions of those keys and of the new rows are read and
+        rewritten; their values (a bounded list, e.g. the months one load
+        touches) are gathered first to prune the scan.  Rewriting is a dynamic
+        partition overwrite of the newest snapshot, so running the same
+        replacement again gives the same table.
+        """
+        if not self.partitions:
+            raise ValueError("replace_keys needs a partitioned table")
+        if not self.versions():
+            self.overwrite(rows)
+            return
+        parts = list(self.partitions)
+        key_parts = keys
+        for name, build in self.partitions.items():
+            key_parts = key_parts.withColumn(name, build().cast("string"))
+        fresh = self._prepared(rows)
+        touched = [tuple(r) for r in key_parts.select(*parts).unionByName(fresh.select(*parts))
+                   .distinct().collect()]
+        if not touched:
+            return
+        in_touched = F.lit(False)
+        for values in touched:
+            match = F.lit(True)
+            for name, value in zip(parts, values):
+                match = match & F.col(name).eqNullSafe(F.lit(value))
+            in_touched = in_touched | match
+        stored = self._read_stored().where(in_touched)
+        kept = stored.join(keys, keys.columns, "left_anti").checkpoint()
+        (kept.unionByName(fresh.select(*kept.columns)).write.mode("overwrite")
+         .option("partitionOverwriteMode", "dynamic").partitionBy(*parts)
+         .parquet(self._version_path(self.versions()[-1])))
+
     def replace_where(self, condition: Column, rows: DataFrame) -> int:
         """New snapshot: current rows not matching ``condition`` plus ``rows``.
 
