@@ -40,14 +40,17 @@ def synced_facts(spark: SparkSession, folder: str, as_of: str = settings.AS_OF)
 
 
 def orders_by_day(spark: SparkSession, folder: str) -> DataFrame:
+    """Daily order summary per shop over the synced order-sales rows."""
     return R.orders_by_day(synced_facts(spark, folder))
 
 
 def orders_by_month(spark: SparkSession, folder: str) -> DataFrame:
+    """Monthly order summary per shop over the synced order-sales rows."""
     return R.orders_by_month(synced_facts(spark, folder))
 
 
 def orders_by_year(spark: SparkSession, folder: str) -> DataFrame:
+    """Yearly order summary per shop over the synced order-sales rows."""
     return R.orders_by_year(synced_facts(spark, folder))
 
 
