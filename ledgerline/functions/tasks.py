@@ -24,6 +24,7 @@ def name_key_text(name):
 
 
 def name_keys(names: pd.Series) -> pd.Series:
+    """``name_key_text`` over a pandas Series."""
     return names.map(name_key_text, na_action="ignore")
 
 

@@ -59,6 +59,7 @@ def days_of(decoded: DataFrame) -> DataFrame:
 
 
 def successful_days(responses: DataFrame) -> DataFrame:
+    """``stats_days`` of responses whose status is exactly 'success'."""
     return stats_days(responses).where(F.col("status") == SUCCESS)
 
 

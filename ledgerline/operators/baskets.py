@@ -23,6 +23,7 @@ def basket_items(lines: DataFrame, variants: DataFrame) -> DataFrame:
 
 def frequent_itemsets(lines: DataFrame, variants: DataFrame, min_support: float = 0.005,
                       max_size: int = 3) -> DataFrame:
+    """Itemsets of up to ``max_size`` variants with support of at least ``min_support``."""
     items = basket_items(lines, variants)
     baskets = items.groupBy("order_id").agg(F.array_sort(F.collect_list("item")).alias("items"))
     n = baskets.count()

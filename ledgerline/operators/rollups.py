@@ -42,10 +42,12 @@ def coarser(rollup: DataFrame, grain: str) -> DataFrame:
 
 
 def orders_by_month(facts: DataFrame) -> DataFrame:
+    """Monthly rollup, re-aggregated from the daily one."""
     return coarser(orders_by_day(facts), "month")
 
 
 def orders_by_year(facts: DataFrame) -> DataFrame:
+    """Yearly rollup, re-aggregated from the monthly one."""
     return coarser(orders_by_month(facts), "year")
 
 

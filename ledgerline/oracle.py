@@ -30,8 +30,10 @@ SQL_FILES = {
 
 
 def sql_text(file_name: str) -> str:
+    """The text of one SQL file."""
     return resources.files("ledgerline.operators").joinpath(file_name).read_text()
 
 
 def all_sql() -> dict[str, str]:
+    """Report name -> SQL text of its expected result."""
     return {name: sql_text(file_name) for name, file_name in SQL_FILES.items()}

@@ -100,6 +100,7 @@ def shift_months(moment: datetime, months: int) -> datetime:
 
 
 def restatement_cutoff(as_of: str, horizon_months: int = settings.RESTATE_MONTHS) -> datetime:
+    """``as_of`` minus the horizon in calendar months, time kept."""
     return shift_months(parse_utc(as_of), -horizon_months)
 
 
@@ -127,6 +128,7 @@ def refresh_rollups(targets: SalesTargets) -> DataFrame:
 
 
 def read_rollups(targets: SalesTargets) -> DataFrame:
+    """The three stored rollups as one DataFrame with a ``grain`` column."""
     return R.tagged({"day": targets.by_day.read(), "month": targets.by_month.read(),
                      "year": targets.by_year.read()})
 
