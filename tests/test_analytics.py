@@ -288,3 +288,11 @@ def test_caller_sessions_brute_force(spark, sf001):
         expected.append(tuple(current))
     got = sorted(tuple(r) for r in call_reports.caller_sessions(spark, sf001).collect())
     assert got == sorted(expected)
+
+
+def test_order_call_share_adds_up(spark, sf001):
+    matches = call_reports.call_to_order_match(spark, sf001)
+    share = call_reports.order_call_share(spark, sf001).collect()
+    assert sum(r.orders for r in share) == matches.count()
+    assert sum(r.after_call for r in share) == matches.where("entry_id is not null").count()
+    assert all(0 <= r.share <= 1 for r in share)
