@@ -130,33 +130,38 @@ def talk_seconds(duration) -> "F.Column":
     return F.when(duration.rlike(DIGITS), duration.try_cast("bigint"))
 
 
-def covered_runs(ranges: DataFrame) -> DataFrame:
-    """Maximal runs of seconds covered by the union of [date_from, date_to] ranges.
-
-    Ranges are range-partitioned and sorted by ``date_from``; each partition
-    merges its ranges in one pass (``mapInPandas``), leaving one row per
-    locally covered run.  Runs of neighbouring partitions can still touch, so
-    a final pass with a running maximum merges them; it sees one row per run,
-    not one per range.
+def coverage_gaps_of(ranges: DataFrame) -> DataFrame:
+    """Maximal runs of seconds that no [date_from, date_to] range covers.
+
+    Only gaps between the first covered second and the last are returned.
+    Fully distributed in three steps:
+
+    1. ranges are range-partitioned by ``date_from`` and each partition merges
+       its sorted ranges into covered runs in one pass (``mapInPandas``);
+    2. per partition, the furthest second covered by all earlier partitions
+       is a running maximum over one row per partition (bounded by the
+       partition count) and is broadcast back;
+    3. each partition scans its runs from that reach and reports the seconds
+       no run reaches -- a window per partition, never one over all runs.
     """
     local = (ranges.select("date_from", "date_to")
              .repartitionByRange("date_from").sortWithinPartitions("date_from")
-             .mapInPandas(tasks.merge_sorted_ranges, "run_from bigint, run_to bigint"))
-    ordered = Window.orderBy("run_from", "run_to")
-    reach = F.max("run_to").over(ordered.rowsBetween(Window.unboundedPreceding, -1))
-    flagged = local.withColumn("new_run", F.coalesce(F.col("run_from") > reach + 1, F.lit(True)))
-    run_id = F.sum(F.col("new_run").cast("int")).over(ordered.rowsBetween(Window.unboundedPreceding, 0))
-    return (flagged.withColumn("run", run_id).groupBy("run")
-            .agg(F.min("run_from").alias("run_from"), F.max("run_to").alias("run_to"))
-            .drop("run"))
+             .mapInPandas(tasks.merge_sorted_ranges, "run_from bigint, run_to bigint")
+             .withColumn("part", F.spark_partition_id())
+             .checkpoint())
+    per_part = local.groupBy("part").agg(F.max("run_to").alias("part_reach"))
+    earlier = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    reach_in = per_part.select("part", F.max("part_reach").over(earlier).alias("reach_in"))
+    within = Window.partitionBy("part").orderBy("run_from").rowsBetween(Window.unboundedPreceding, -1)
+    reach = F.greatest(F.col("reach_in"), F.max("run_to").over(within))
+    return (local.join(F.broadcast(reach_in), "part")
+            .withColumn("reach", reach)
+            .where(F.col("reach").isNotNull() & (F.col("run_from") > F.col("reach") + 1))
+            .select((F.col("reach") + 1).alias("gap_from"), (F.col("run_from") - 1).alias("gap_to"))
+            .withColumn("seconds", F.col("gap_to") - F.col("gap_from") + 1))
 
 
 def coverage_gaps(batches: DataFrame) -> DataFrame:
     """Stretches of seconds no accepted batch covers, between the first and last covered second."""
     accepted = decode_batches(batches).where(F.col("reason").isNull())
-    runs = covered_runs(accepted)
-    following = Window.orderBy("run_from")
-    return (runs.withColumn("next_from", F.lead("run_from").over(following))
-            .where(F.col("next_from").isNotNull())
-            .select((F.col("run_to") + 1).alias("gap_from"), (F.col("next_from") - 1).alias("gap_to"))
-            .withColumn("seconds", F.col("gap_to") - F.col("gap_from") + 1))
+    return coverage_gaps_of(accepted)

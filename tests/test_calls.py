@@ -189,3 +189,23 @@ def test_backfill_replaces_only_its_month(spark, sf001, workdir):
     outside_after = sorted(tuple(r) for r in targets.calls.read()
                            .where(f"start < {first} or start > {last}").collect())
     assert outside_after == outside_before
+
+
+def test_coverage_gaps_random_ranges(spark):
+    import random
+
+    rng = random.Random(7)
+    ranges = []
+    for _ in range(400):
+        lo = rng.randrange(0, 100_000)
+        width = rng.choice([0, 5, 50, 500, 20_000])
+        ranges.append((lo, lo + width))
+    df = spark.createDataFrame(ranges, "date_from bigint, date_to bigint").repartition(6)
+    got = sorted((r.gap_from, r.gap_to) for r in C.coverage_gaps_of(df).collect())
+    ordered = sorted(ranges)
+    expected, reach = [], ordered[0][1]
+    for lo, hi in ordered[1:]:
+        if lo > reach + 1:
+            expected.append((reach + 1, lo - 1))
+        reach = max(reach, hi)
+    assert got == expected
