@@ -296,3 +296,17 @@ def test_order_call_share_adds_up(spark, sf001):
     assert sum(r.orders for r in share) == matches.count()
     assert sum(r.after_call for r in share) == matches.where("entry_id is not null").count()
     assert all(0 <= r.share <= 1 for r in share)
+
+
+def test_identity_components_long_chain(spark):
+    # Made-up orders: neighbours share a phone or, within shop 1, a name, forming one chain.
+    rows = []
+    for i in range(1, 121):
+        phone = f"7900000{(i // 2):04d}"
+        name = f"client {(i + 1) // 2}"
+        rows.append((i, phone, name, 1))
+    rows.append((500, None, None, None))
+    orders = spark.createDataFrame(rows, "id bigint, phone_key string, client_name string, shop_id bigint")
+    got = {r.order_id: (r.component, r.size) for r in CU.identity_components(orders).collect()}
+    assert all(got[i] == (1, 120) for i in range(1, 121))
+    assert got[500] == (500, 1)
