@@ -200,14 +200,13 @@ def incremental_rollups(targets: SalesTargets, cutoff: str | datetime) -> DataFr
 def upsert_order_sales(targets: SalesTargets, updates: DataFrame) -> DataFrame:
     """Merge fresh rows by order number: every update row, plus prior rows no update names.
 
-    The merge is an anti-join on ``order_number`` (AQE broadcasts the update
-    keys when they are few) and one republish, so a rerun with the same
-    updates leaves the table unchanged.
+    Changed in place by key: prior rows are located by an anti-join on
+    ``order_number`` and only the month partitions holding a replaced or new
+    row are rewritten, so a rerun with the same updates leaves the table
+    unchanged.
     """
-    updates = updates.select(*schemas.ORDER_SALES.fieldNames())
-    prior = targets.sales.read()
-    kept = prior.join(updates.select("order_number"), "order_number", "left_anti")
-    targets.sales.overwrite(kept.unionByName(updates))
+    updates = updates.select(*schemas.ORDER_SALES.fieldNames()).checkpoint()
+    targets.sales.replace_keys(updates.select("order_number").distinct(), updates)
     return targets.sales.read()
 
 

@@ -152,13 +152,14 @@ class SnapshotTable:
     def replace_keys(self, keys: DataFrame, rows: DataFrame) -> None:
         """Replace every row whose key matches a row of ``keys`` by ``rows``.
 
-        ``keys`` holds the key columns, which must be enough to derive the
-        partition columns (for example a date for a month partition).  Only
-        the partitions of those keys and of the new rows are read and
-        rewritten; their values (a bounded list, e.g. the months one load
-        touches) are gathered first to prune the scan.  Rewriting is a dynamic
-        partition overwrite of the newest snapshot, so running the same
-        replacement again gives the same table.
+        Only partitions that hold a matching row or receive a new row are
+        rewritten.  Matching rows are located with a scan pruned to the key
+        and partition columns; the touched partition values (a bounded list,
+        e.g. the months one load touches) are gathered to prune the rewrite.
+        The touched partitions are rebuilt from their kept rows (checkpointed
+        first, since their folders are about to be replaced) plus the new
+        rows, with a dynamic partition overwrite of the newest snapshot, so
+        running the same replacement again gives the same table.
         """
         if not self.partitions:
             raise ValueError("replace_keys needs a partitioned table")
@@ -166,11 +167,11 @@ class SnapshotTable:
             self.overwrite(rows)
             return
         parts = list(self.partitions)
-        key_parts = keys
-        for name, build in self.partitions.items():
-            key_parts = key_parts.withColumn(name, build().cast("string"))
+        key_cols = keys.columns
+        stored = self._read_stored()
         fresh = self._prepared(rows)
-        touched = [tuple(r) for r in key_parts.select(*parts).unionByName(fresh.select(*parts))
+        located = stored.select(*key_cols, *parts).join(keys, key_cols, "left_semi")
+        touched = [tuple(r) for r in located.select(*parts).unionByName(fresh.select(*parts))
                    .distinct().collect()]
         if not touched:
             return
@@ -180,8 +181,7 @@ class SnapshotTable:
             for name, value in zip(parts, values):
                 match = match & F.col(name).eqNullSafe(F.lit(value))
             in_touched = in_touched | match
-        stored = self._read_stored().where(in_touched)
-        kept = stored.join(keys, keys.columns, "left_anti").checkpoint()
+        kept = stored.where(in_touched).join(keys, key_cols, "left_anti").checkpoint()
         (kept.unionByName(fresh.select(*kept.columns)).write.mode("overwrite")
          .option("partitionOverwriteMode", "dynamic").partitionBy(*parts)
          .parquet(self._version_path(self.versions()[-1])))
