@@ -1,9 +1,9 @@
 """Predictive reports: order cancellation risk and daily revenue forecast.
 
-The cancellation model is a Spark ML pipeline (feature assembly, scaling,
-logistic regression) trained where the data lives.  Features of an order use
-only its own header and lines and the customer's earlier orders, never its
-own status or anything created after it.  The revenue forecast is a
+The cancellation model is a Spark ML pipeline (feature assembly and a
+logistic regression that standardises internally) trained where the data
+lives.  Features of an order use only its own header and lines and the
+customer's earlier orders, never its own status or anything created after it.  The revenue forecast is a
 seasonal-level model computed with aggregates per shop.
 """
 
@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import OneHotEncoder, StandardScaler, VectorAssembler
+from pyspark.ml.feature import OneHotEncoder, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -109,12 +109,19 @@ def cancellation_scores(crm: CrmTables, train_before: str, score_from: str,
     pipeline = Pipeline(stages=[
         OneHotEncoder(inputCols=CATEGORICAL, outputCols=[c + "_vec" for c in CATEGORICAL],
                       handleInvalid="keep"),
-        VectorAssembler(inputCols=NUMERIC + [c + "_vec" for c in CATEGORICAL], outputCol="raw"),
-        StandardScaler(inputCol="raw", outputCol="features"),
+        VectorAssembler(inputCols=NUMERIC + [c + "_vec" for c in CATEGORICAL],
+                        outputCol="features"),
+        # The regression standardises features internally.
         LogisticRegression(featuresCol="features", labelCol="label", regParam=0.01,
                            maxIter=100),
     ])
-    model = pipeline.fit(train)
+    # The fit passes over the training rows several times; keep them cached
+    # for the fit only (scoring recomputes its own rows once).
+    train = train.persist()
+    try:
+        model = pipeline.fit(train)
+    finally:
+        train.unpersist()
     return model.transform(score).select(
         F.col("id").alias("order_id"),
         vector_to_array("probability")[1].alias("p_cancel"))
