@@ -13,6 +13,8 @@ from importlib import resources
 SQL_FILES = {
     "order_sales": "order_sales_window.sql",
     "order_sales_legacy": "order_sales_legacy_window.sql",
+    "sales_sorted": "sales_positions_window.sql",
+    "refresh_rollups": "rollups_synced.sql",
     "orders_by_day": "orders_by_day_synced.sql",
     "orders_by_month": "orders_by_month_synced.sql",
     "orders_by_year": "orders_by_year_synced.sql",
