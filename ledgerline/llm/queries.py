@@ -2,12 +2,17 @@
 
 from __future__ import annotations
 
+import os
+from pathlib import Path
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline.llm.contamination import contamination
 from ledgerline.llm.near_duplicates import near_duplicates
+from ledgerline.llm.packing import pack
 from ledgerline.llm.quality_rules import judge_documents
+from ledgerline.llm.secret_scan import KINDS, find_secrets
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -30,3 +35,32 @@ def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
     return found.select("doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
                         F.sha2(F.array_join("items", ","), 256).alias("items_sha256"),
                         (F.col("n_hit") > 0).alias("contaminated"))
+
+
+def secrets_in_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document with its number of secrets of each known form and the places of all secrets."""
+    found = find_secrets(_table(spark, folder, "documents"))
+
+    def listed(spans):
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    def count(kind):
+        return F.size(F.filter("base", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    return found.select(
+        "doc_id", *(count(kind) for kind in KINDS),
+        F.sha2(listed("base"), 256).alias("base_sha256"), listed("spans").alias("spans"))
+
+
+def packed_documents(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
+    """The pieces of all documents in training sequences of 2048 tokens.
+
+    ``tokenizers`` is the folder that holds ``byte_bpe_50k.json``; by default
+    the environment variable TOKENIZER_DIR names it.
+    """
+    return pack(_table(spark, folder, "documents"), read_vocabulary(tokenizers))
+
+
+def read_vocabulary(tokenizers: str | None = None, name: str = "byte_bpe_50k.json") -> str:
+    """The text of a tokenizer file, which lies beside the program that submits the job."""
+    return (Path(tokenizers or os.environ["TOKENIZER_DIR"]) / name).read_text(encoding="utf-8")
