@@ -67,62 +67,85 @@ def _places(pattern: str, group: int, least: int, kind: str) -> Column:
     return F.when(body.rlike(pattern), F.filter(matches, lambda m: m["part"] >= least)).otherwise(none)
 
 
-def _two_sided(z: Column) -> Column:
-    """Probability of a standard normal value at least as far from 0."""
-    a = F.abs(z)
-    return 2 / (1 + F.exp(F.least(1.5976 * a + 0.07056 * a * a * a, F.lit(700.0))))
-
-
-def _randomness(token: Column) -> Column:
-    """p-value of the hypothesis that a string is random in its encoding; null without one."""
-    alphabet = F.lit(None).cast("string")
-    for pattern, letters in reversed(ENCODINGS):
-        alphabet = F.when(token.rlike(pattern), F.lit(letters)).otherwise(alphabet)
-    body = F.translate(F.rtrim(token, F.lit("=")), "-_", "+/")
-    values = F.transform(F.split(body, ""), lambda c: F.instr(alphabet, c) - F.lit(1))
-    return F.when(alphabet.isNotNull(), _battery(values, F.length(alphabet)))
-
-
-def _battery(values: Column, letters: Column) -> Column:
-    """Fisher's combination of the three tests over alphabet positions."""
-    n = F.size(values).cast("double")
-    k = letters.cast("double")
-
-    def total(array, value):
-        return F.aggregate(array, F.lit(0.0), lambda a, v: a + value(v).cast("double"))
-
-    counts = F.transform(F.array_distinct(values), lambda v: F.size(F.filter(values, lambda w: w == v)))
-    df = k - 1
-    chi = F.greatest(total(counts, lambda c: c * c) * k / n - n, F.lit(1e-9))
-    uniform = (F.pow(chi / df, F.lit(1 / 3)) - (1 - 2 / (9 * df))) / F.sqrt(2 / (9 * df))
-    upper = 1 / (1 + F.exp(F.least(F.greatest(1.5976 * uniform + 0.07056 * uniform * uniform * uniform,
-                                              F.lit(-700.0)), F.lit(700.0))))
-    nexts = F.slice(values, 2, F.size(values))
-    high = total(values, lambda v: (v * 2 >= letters).cast("int"))
-    turns = total(F.zip_with(values, nexts, lambda a, b: ((a * 2 >= letters) != (b * 2 >= letters)).cast("int")),
-                  lambda v: F.coalesce(v, F.lit(0)))
-    product = 2 * high * (n - high)
+def _logistic(z: Column) -> Column:
+    """Probability of a standard normal value above ``z``."""
+    x = 1.5976 * z + 0.07056 * z * z * z
+    return 1 / (1 + F.exp(F.least(F.greatest(x, F.lit(-700.0)), F.lit(690.0))))
+
+
+def _total(values: Column, term=lambda v: v) -> Column:
+    return F.aggregate(values, F.lit(0.0), lambda a, v: a + F.coalesce(term(v).cast("double"), F.lit(0.0)))
+
+
+def _with(match: Column, **fields: Column) -> Column:
+    """The place of a string with the given fields."""
+    return F.struct(*(match[c].alias(c) for c in ("start", "end", "kind", "part")),
+                    *(value.alias(name) for name, value in fields.items()))
+
+
+def _alphabet(match: Column) -> Column:
+    """A string with the alphabet of its encoding, null if it has none."""
+    token = F.substring("body", match["start"] + 1, match["part"])
+    letters = F.coalesce(*(F.when(token.rlike(pattern), F.lit(letters)) for pattern, letters in ENCODINGS))
+    return _with(match, token=token, letters=letters)
+
+
+def _values(match: Column) -> Column:
+    """The positions of its characters in the alphabet."""
+    plain = F.translate(F.rtrim(match["token"], F.lit("=")), "-_", "+/")
+    return _with(match, k=F.length(match["letters"]).cast("double"),
+                 v=F.transform(F.split(plain, ""), lambda c: F.instr(match["letters"], c) - F.lit(1)))
+
+
+def _sums(match: Column) -> Column:
+    """What the three tests need: repeats, high values, turns between high and low, moments and lagged products."""
+    v, k = match["v"], match["k"]
+    nexts = F.slice(v, 2, F.size(v))
+    repeats = F.transform(F.array_distinct(v), lambda x: F.size(F.filter(v, lambda y: x == y)))
+    return _with(match, k=k, n=F.size(v).cast("double"), squares=_total(repeats, lambda c: c * c),
+                 high=_total(v, lambda x: (x * 2 >= k).cast("int")),
+                 turns=_total(F.zip_with(v, nexts, lambda x, y: ((x * 2 >= k) != (y * 2 >= k)).cast("int"))),
+                 sum=_total(v), power=_total(v, lambda x: x * x), lagged=_total(F.zip_with(v, nexts, lambda x, y: x * y)),
+                 ends=(F.element_at(v, 1) + F.element_at(v, -1)).cast("double"))
+
+
+def _scores(match: Column) -> Column:
+    """Standard normal scores of uniformity, runs and serial correlation."""
+    n, df, mean = match["n"], match["k"] - 1, match["sum"] / match["n"]
+    chi = F.greatest(match["squares"] * match["k"] / n - n, F.lit(1e-9))
+    product = 2 * match["high"] * (n - match["high"])
     spread = F.sqrt(F.greatest(product * (product - n) / (n * n * (n - 1)), F.lit(1e-9)))
-    runs = F.when(product > 0, (turns - product / n) / spread).otherwise(F.lit(9.0))
-    mean = total(values, lambda v: v) / n
-    variance = F.greatest(total(values, lambda v: v * v) - n * mean * mean, F.lit(1e-9))
-    lagged = total(F.zip_with(values, nexts, lambda a, b: a * b), lambda v: F.coalesce(v, F.lit(0)))
-    ends = mean * (2 * n * mean - F.element_at(values, 1) - F.element_at(values, -1)) - (n - 1) * mean * mean
-    serial = ((lagged - ends) / variance + 1 / n) * F.sqrt(n)
-    half = -(F.log(F.greatest(upper, F.lit(1e-300))) + F.log(F.greatest(_two_sided(runs), F.lit(1e-300)))
-             + F.log(F.greatest(_two_sided(serial), F.lit(1e-300))))
-    return F.exp(-half) * (1 + half + half * half / 2)
+    lagged = match["lagged"] - mean * (2 * match["sum"] - match["ends"]) + (n - 1) * mean * mean
+    variance = F.greatest(match["power"] - n * mean * mean, F.lit(1e-9))
+    return _with(match, uniform=(F.pow(chi / df, F.lit(1 / 3)) - (1 - 2 / (9 * df))) / F.sqrt(2 / (9 * df)),
+                 runs=F.when(product > 0, F.abs(match["turns"] - product / n) / spread).otherwise(F.lit(9.0)),
+                 serial=F.abs(lagged / variance + 1 / n) * F.sqrt(n))
+
+
+def _surprise(match: Column) -> Column:
+    """Minus the logarithm of the product of the three p-values."""
+    least = F.lit(1e-300)
+    return _with(match, half=-(F.log(F.greatest(_logistic(match["uniform"]), least))
+                               + F.log(F.greatest(2 * _logistic(match["runs"]), least))
+                               + F.log(F.greatest(2 * _logistic(match["serial"]), least))))
+
+
+def _combined(match: Column) -> Column:
+    """Fisher's combination of the three tests."""
+    half = F.greatest(match["half"], F.lit(0.0))
+    return _with(match, p=F.exp(-half) * (1 + half + half * half / 2))
 
 
 def _scanned(docs: DataFrame, keep: Column) -> DataFrame:
     """``keep`` with ``base``, the places of known forms, and ``tried``, the tested strings with their p-values."""
     body = docs.select(keep, F.coalesce(F.col("text").cast("string"), F.lit("")).alias("body"))
     base = F.concat(*(_places(p, g, n, kind) for kind, (p, g, n) in KINDS.items()))
-    found = body.withColumns({"base": base, "long": _places(CANDIDATE, 0, LEAST_LENGTH, RANDOM)})
-    tried = F.transform("long", lambda m: F.struct(
-        m["start"].alias("start"), m["end"].alias("end"), m["kind"].alias("kind"), m["part"].alias("part"),
-        _randomness(F.substring("body", m["start"] + 1, m["part"])).alias("p")))
-    return found.withColumn("tried", F.filter(tried, lambda m: m["p"].isNotNull())).drop("long")
+    found = body.withColumns({"base": base, "tried": _places(CANDIDATE, 0, LEAST_LENGTH, RANDOM)})
+    coded = F.filter(F.transform("tried", _alphabet), lambda m: m["letters"].isNotNull())
+    found = found.withColumn("tried", coded)
+    for stage in (_values, _sums, _scores, _surprise, _combined):
+        found = found.withColumn("tried", F.transform("tried", stage))
+    return found
 
 
 def _length_class(length: Column) -> Column:
