@@ -12,6 +12,7 @@ from ledgerline.llm.contamination import contamination
 from ledgerline.llm.near_duplicates import near_duplicates
 from ledgerline.llm.packing import pack
 from ledgerline.llm.quality_rules import judge_documents
+from ledgerline.llm.repeated_passages import repeated_passages
 from ledgerline.llm.secret_scan import KINDS, find_secrets
 
 
@@ -64,3 +65,10 @@ def packed_documents(spark: SparkSession, folder: str, tokenizers: str | None =
 def read_vocabulary(tokenizers: str | None = None, name: str = "byte_bpe_50k.json") -> str:
     """The text of a tokenizer file, which lies beside the program that submits the job."""
     return (Path(tokenizers or os.environ["TOKENIZER_DIR"]) / name).read_text(encoding="utf-8")
+
+
+def passages_repeated_earlier(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document with the bytes that repeat an earlier passage of at least 100 bytes."""
+    found = repeated_passages(_table(spark, folder, "documents"))
+    return found.select("doc_id", "n_bytes", "n_removed", F.size("removed").cast("long").alias("n_spans"),
+                        "kept_sha256")
