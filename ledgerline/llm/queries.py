@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline.llm.contamination import contamination
+from ledgerline.llm.language_id import identify_languages
 from ledgerline.llm.near_duplicates import near_duplicates
 from ledgerline.llm.packing import pack
 from ledgerline.llm.quality_rules import judge_documents
@@ -72,3 +73,15 @@ def passages_repeated_earlier(spark: SparkSession, folder: str) -> DataFrame:
     found = repeated_passages(_table(spark, folder, "documents"))
     return found.select("doc_id", "n_bytes", "n_removed", F.size("removed").cast("long").alias("n_spans"),
                         "kept_sha256")
+
+
+def _held_out(folds: int, fold: int):
+    """Whether a document belongs to the fold that no model learns from."""
+    return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % folds == fold, F.lit(False))
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """The language of every document, learned from the labelled ones of three folds out of four."""
+    docs = _table(spark, folder, "documents")
+    found = identify_languages(docs, docs.where(~_held_out(4, 2)).select("text", "lang"))
+    return found.select("doc_id", _held_out(4, 2).alias("held_out"), "lang_pred", "score")
