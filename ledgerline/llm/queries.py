@@ -9,12 +9,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline.llm.contamination import contamination
+from ledgerline.llm.html_extraction import extract_text
 from ledgerline.llm.language_id import identify_languages
 from ledgerline.llm.near_duplicates import near_duplicates
 from ledgerline.llm.packing import pack
 from ledgerline.llm.quality_rules import judge_documents
 from ledgerline.llm.repeated_passages import repeated_passages
 from ledgerline.llm.secret_scan import KINDS, find_secrets
+from ledgerline.llm.toxicity import score_toxicity
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -85,3 +87,19 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     docs = _table(spark, folder, "documents")
     found = identify_languages(docs, docs.where(~_held_out(4, 2)).select("text", "lang"))
     return found.select("doc_id", _held_out(4, 2).alias("held_out"), "lang_pred", "score")
+
+
+def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
+    """The toxicity of every document, learned from the labels of four folds out of five."""
+    docs, labels = _table(spark, folder, "documents"), _table(spark, folder, "labels")
+    labelled = (docs.where(~_held_out(5, 0)).select("doc_id", "text")
+                .join(labels.where(~_held_out(5, 0)).select("doc_id", F.col("toxic").alias("label")), "doc_id"))
+    found = score_toxicity(docs, labelled)
+    return found.select("doc_id", _held_out(5, 0).alias("held_out"), "score",
+                        (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def main_text_of_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of every page."""
+    found = extract_text(_table(spark, folder, "pages"))
+    return found.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
