@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerline.llm import sketch_kernels
@@ -128,3 +128,17 @@ def _confirmed(pairs: DataFrame, distinct: DataFrame, docs: DataFrame, percent:
     return (likely.join(texts.select(F.col("doc_id").alias("a"), F.col("text").alias("text_a")), "a")
             .join(texts.select(F.col("doc_id").alias("b"), F.col("text").alias("text_b")), "b")
             .mapInArrow(sketch_kernels.similar_batches(percent), "a long, b long").distinct())
+
+
+def drop_near_duplicates(docs: DataFrame, percent: int = 85) -> DataFrame:
+    """The rows of ``docs``, unchanged, with one document of each group of near copies.
+
+    Of rows that share a doc_id the one with the smallest text stays; rows
+    without a doc_id all stay.
+    """
+    kept = near_duplicates(docs, percent).where("kept and doc_id is not null").select("doc_id").distinct()
+    order = Window.partitionBy("doc_id").orderBy("text")
+    place = F.row_number().over(order)
+    named = docs.where("doc_id is not null").join(kept, "doc_id", "left_semi").select(*docs.columns)
+    single = named.select(F.struct("*").alias("row"), place.alias("place")).where("place = 1").select("row.*")
+    return single.unionByName(docs.where("doc_id is null"))
