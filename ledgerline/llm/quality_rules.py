@@ -8,7 +8,7 @@ the verdict on a host goes back to its documents.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerline.operators.lookups import broadcast_if_small
@@ -23,53 +23,67 @@ MOST_BAD_DOCUMENTS = 0.6
 MEASURES = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 
 
-def with_measures(docs: DataFrame, name: str = "measures") -> DataFrame:
-    """``docs`` with one more column: a struct of the five measures of the whole text.
+def _let(value: Column, use) -> Column:
+    """``use`` of a value that is computed once, however often it is named."""
+    return F.transform(F.array(value), use)[0]
+
+
+def measures_of(text: Column) -> Column:
+    """A struct of the five measures of a whole text, and ``failed``: whether they reject it.
 
     A word is a run of characters other than space and 0x09-0x0D.  A null text
     counts as empty.  ``n_repeat_words`` counts the words that lie in a
     five-word window found twice or more in the same text, the first place
     included; ``n_dup_lines`` the lines with a word that equal an earlier line.
     """
-    columns = [F.col(f"`{c}`") for c in docs.columns if c != name]
-    row = F.struct(*columns).alias("row")
-    words = docs.select(row, F.coalesce(F.col("text").cast("string"), F.lit("")).alias("body"))
-    words = words.select("row", "body", F.expr(
-        r"split(regexp_replace(body, '[\\x09-\\x0D]', ' '), ' ')").alias("pieces"))
-    words = words.select("row", "body", (F.length("body") - F.size("pieces") + 1).alias("word_chars"), F.expr(
-        "transform(filter(pieces, p -> p != ''), w -> xxhash64(w))").alias("words"))
-    last = WINDOW_WORDS - 1
-    members = ", ".join(f"get(words, i + {k})" for k in range(WINDOW_WORDS))
-    windows = words.select("row", "body", "word_chars", F.size("words").alias("n_words"), F.expr(
-        f"if(size(words) > {last}, transform(sequence(0, size(words) - {WINDOW_WORDS}), i -> xxhash64({members})), "
-        "cast(array() as array<bigint>))").alias("windows"))
-    # Only a text with an equal pair of windows is sorted to find where they are.
-    placed = windows.select("row", "body", "word_chars", "n_words", F.expr(
-        "if(size(array_distinct(windows)) < size(windows), "
-        "sort_array(transform(windows, (w, i) -> struct(w as hash, i as place))), null)").alias("sorted"))
-    repeated = placed.select("row", "body", "word_chars", "n_words", F.expr(
-        "sort_array(transform(filter(sorted, (w, i) -> coalesce(w.hash = get(sorted, i - 1).hash, false) "
-        "or coalesce(w.hash = get(sorted, i + 1).hash, false)), w -> w.place))").alias("places"))
-    covered = F.expr(f"aggregate(transform(places, (p, i) -> least({WINDOW_WORDS}, "
-                     f"coalesce(get(places, i + 1) - p, {WINDOW_WORDS}))), 0, (a, b) -> a + b)")
-    lines = F.expr(r"filter(split(body, '\n'), l -> l rlike '[^\\x09-\\x0D ]')")
-    counted = repeated.select("row", "word_chars", "n_words", F.coalesce(covered, F.lit(0)).alias("n_repeat_words"),
-                              F.regexp_count("body", F.lit(r"[#*$%&|<>]")).alias("n_symbols"), lines.alias("lines"))
-    measures = F.struct(*(F.col(m).cast("long").alias(m) if m != "n_dup_lines" else
-                          (F.size("lines") - F.size(F.array_distinct("lines"))).cast("long").alias(m)
-                          for m in MEASURES))
-    return counted.select("row", measures.alias(name)).select("row.*", name)
-
-
-def base_failed(measures: str = "measures"):
-    """Whether a document breaks a rule that rejects it by itself."""
-    return ((F.col(f"{measures}.n_words") < LEAST_WORDS)
-            | (100 * F.col(f"{measures}.n_repeat_words") > MOST_REPEATED_PERCENT * F.col(f"{measures}.n_words")))
-
-
-def _marked(measures: str):
+    def with_body(body):
+        pieces = F.split(F.regexp_replace(body, r"[\x09-\x0D]", " "), " ")
+        lines = F.filter(F.split(body, "\n"), lambda line: line.rlike(r"[^\x09-\x0D ]"))
+        duplicates = _let(lines, lambda all_lines: F.size(all_lines) - F.size(F.array_distinct(all_lines)))
+        return _let(pieces, lambda found: _let(
+            F.transform(F.filter(found, lambda piece: piece != ""), lambda word: F.xxhash64(word)),
+            lambda words: _let(_repeated(words), lambda repeated: _struct(
+                n_words=F.size(words), word_chars=F.length(body) - F.size(found) + 1,
+                n_symbols=F.regexp_count(body, F.lit(r"[#*$%&|<>]")), n_dup_lines=duplicates, n_repeat_words=repeated,
+                failed=(F.size(words) < LEAST_WORDS) | (100 * repeated > MOST_REPEATED_PERCENT * F.size(words))))))
+
+    return _let(F.coalesce(text.cast("string"), F.lit("")), with_body)
+
+
+def _struct(failed: Column, **measures: Column) -> Column:
+    return F.struct(*(value.cast("long").alias(name) for name, value in measures.items()), failed.alias("failed"))
+
+
+def _repeated(words: Column) -> Column:
+    """Number of words in windows that occur more than once, from the words' hashes."""
+    windows = F.when(F.size(words) >= WINDOW_WORDS, F.transform(
+        F.sequence(F.lit(0), F.size(words) - WINDOW_WORDS),
+        lambda i: F.xxhash64(*(F.get(words, i + k) for k in range(WINDOW_WORDS))))).otherwise(
+        F.array().cast("array<bigint>"))
+
+    def places(ordered):
+        def same(one, i):
+            return (F.coalesce(one["hash"] == F.get(ordered, i - 1)["hash"], F.lit(False))
+                    | F.coalesce(one["hash"] == F.get(ordered, i + 1)["hash"], F.lit(False)))
+        return F.sort_array(F.transform(F.filter(ordered, same), lambda one: one["place"]))
+
+    def covered(at):
+        new = F.transform(at, lambda p, i: F.least(F.lit(WINDOW_WORDS), F.coalesce(F.get(at, i + 1) - p,
+                                                                                  F.lit(WINDOW_WORDS))))
+        return F.aggregate(new, F.lit(0), lambda total, n: total + n)
+
+    def count(all_windows):
+        # Only a text with an equal pair of windows is sorted to find where they are.
+        ordered = F.sort_array(F.transform(all_windows, lambda w, i: F.struct(w.alias("hash"), i.alias("place"))))
+        return F.when(F.size(F.array_distinct(all_windows)) < F.size(all_windows),
+                      _let(_let(ordered, places), covered)).otherwise(0)
+
+    return _let(windows, count)
+
+
+def _marked(measures: str) -> Column:
     m = F.col(measures)
-    return (base_failed(measures) | (100 * m["n_symbols"] > MOST_SYMBOLS_PERCENT * m["word_chars"])
+    return (m["failed"] | (100 * m["n_symbols"] > MOST_SYMBOLS_PERCENT * m["word_chars"])
             | (m["n_dup_lines"] > MOST_DUPLICATE_LINES))
 
 
@@ -94,17 +108,16 @@ def judge_documents(docs: DataFrame, host: str = "source") -> DataFrame:
 
     A document is kept unless it breaks a rule itself or its host is rejected.
     """
-    measured = with_measures(docs.select("doc_id", "text", F.col(host).alias("host"))).drop("text").checkpoint()
+    measured = docs.select("doc_id", F.col(host).alias("host"), measures_of(F.col("text")).alias("measures")).checkpoint()
     hosts = broadcast_if_small(rejected_hosts(measured, "host").select("host", F.lit(True).alias("host_rejected")))
+    failed = F.col("measures.failed")
     return (measured.join(hosts, "host", "left")
-            .select("doc_id", *(F.col(f"measures.{m}").alias(m) for m in MEASURES), base_failed().alias("base_failed"),
-                    (~base_failed() & F.col("host_rejected").isNull()).alias("kept")))
+            .select("doc_id", *(F.col(f"measures.{m}").alias(m) for m in MEASURES), failed.alias("base_failed"),
+                    (~failed & F.col("host_rejected").isNull()).alias("kept")))
 
 
 def keep_good_documents(docs: DataFrame, host: str = "source") -> DataFrame:
     """The rows of ``docs``, unchanged, that ``judge_documents`` keeps."""
-    slim = with_measures(docs.select("text", F.col(host).alias("host"))).drop("text")
-    hosts = broadcast_if_small(rejected_hosts(slim, "host").select("host"))
-    rows = docs.select(F.struct("*").alias("kept_row"), F.col("text"), F.col(host).alias("host"))
-    good = with_measures(rows).where(~base_failed())
-    return good.join(hosts, "host", "left_anti").select("kept_row.*")
+    measured = docs.select(F.col(host).alias("host"), measures_of(F.col("text")).alias("measures")).checkpoint()
+    hosts = broadcast_if_small(rejected_hosts(measured, "host").select(F.col("host").alias(host)))
+    return docs.join(hosts, host, "left_anti").where(~measures_of(F.col("text"))["failed"]).select(*docs.columns)
