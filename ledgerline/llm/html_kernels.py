@@ -35,17 +35,18 @@ WORD = re.compile(r"[a-z]+")
 
 
 class Page(HTMLParser):
-    """Collects (style path, text, inside an article, readable) for every block of text."""
+    """Collects (style path, text, inside an article) for every block of readable text."""
 
     def __init__(self):
         super().__init__(convert_charrefs=True)
-        self.open, self.blocks, self.text = [("", "", False, True)], [], []
+        # Open elements: tag, style path, inside an article, readable.
+        self.open, self.blocks, self.text, self.place = [("", "", False, True)], [], [], None
 
     def flush(self):
         text = " ".join("".join(self.text).split())
-        self.text = []
         if text:
-            self.blocks.append((self.open[-1][1], text, self.open[-1][2], self.open[-1][3]))
+            self.blocks.append((self.place[0], text, self.place[1]))
+        self.text, self.place = [], None
 
     def handle_starttag(self, tag, attrs):
         if tag == "br":
@@ -83,7 +84,11 @@ class Page(HTMLParser):
         self.open.pop()
 
     def handle_data(self, data):
-        self.text.append(data)
+        _, path, article, readable = self.open[-1]
+        if readable:
+            self.text.append(data)
+            if self.place is None and not data.isspace():
+                self.place = path, article
 
 
 def blocks_of(html):
@@ -112,9 +117,8 @@ def node_batches(batches):
             part = batch.slice(lo, hi - lo)
             for host, html in zip(part.column("host").to_pylist(), part.column("html").to_pylist()):
                 at = {}
-                for path, text, _, readable in blocks_of(html):
-                    if readable:
-                        at.setdefault(path, []).append(text)
+                for path, text, _ in blocks_of(html):
+                    at.setdefault(path, []).append(text)
                 for path, texts in at.items():
                     hosts.append(host)
                     paths.append(path)
@@ -129,10 +133,10 @@ def node_batches(batches):
 
 def main_text(html, noise):
     """The blocks of the article of a page, without the branches at the given style paths, a line each."""
-    blocks = [b for b in blocks_of(html) if b[3]]
+    blocks = blocks_of(html)
     if any(b[2] for b in blocks):
         blocks = [b for b in blocks if b[2]]
-    return "\n".join(text for path, text, *_ in blocks
+    return "\n".join(text for path, text, _ in blocks
                      if not any(path == n or path.startswith(n + "/") for n in noise))
 
 
