@@ -21,10 +21,8 @@ def spark():
                .config("spark.ui.enabled", "false")
                .config("spark.sql.shuffle.partitions", "8")
                .config("spark.sql.session.timeZone", "UTC")
+               .config("spark.checkpoint.dir", checkpoints)
                .getOrCreate())
-    if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", checkpoints)
-        session.sparkContext.setCheckpointDir(checkpoints)
     session.sparkContext.setLogLevel("ERROR")
     yield session
 
