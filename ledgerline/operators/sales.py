@@ -120,11 +120,13 @@ def sales_positions(facts: DataFrame) -> DataFrame:
     its partition id and its index inside the partition, one row per partition
     carries the partition's size, and a running total over those (a few
     hundred rows at most) gives each partition's offset.  The offsets are
-    broadcast; their size is bounded by the shuffle partition count.
+    broadcast; their size is bounded by the shuffle partition count.  The sorted
+    rows are checkpointed, since a second evaluation of the sort could cut its
+    ranges elsewhere.
     """
     ordered = (facts.select("order_number", "created_at")
                .orderBy("created_at", "order_number")
-               .withColumn("_rid", F.monotonically_increasing_id()))
+               .withColumn("_rid", F.monotonically_increasing_id()).checkpoint())
     ordered = ordered.withColumn("_part", F.shiftrightunsigned("_rid", 33)).withColumn(
         "_local", F.col("_rid").bitwiseAND(F.lit((1 << 33) - 1)))
     sizes = ordered.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))

@@ -11,17 +11,23 @@ place for readers still on them; expiring them is an operations task.
 Partition columns are derived at write time (for example the UTC month of a
 timestamp) and dropped on read, so the table keeps its declared schema while
 month filters prune folders.
+
+A rewrite of single partitions replaces their folders.  A partition that is
+left without rows would keep its old files, so each rewritten partition also
+gets one placeholder row, told apart by ``_live`` and never returned to readers.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 _SUCCESS = "_SUCCESS"
+_LIVE = "_live"
 
 
 class SnapshotTable:
@@ -78,16 +84,16 @@ class SnapshotTable:
         return self._read_stored().select(*[f.name for f in self.schema.fields])
 
     def _stored_schema(self) -> T.StructType:
-        return T.StructType(self.schema.fields + [
+        return T.StructType(self.schema.fields + [T.StructField(_LIVE, T.BooleanType())] + [
             T.StructField(name, T.StringType()) for name in self.partitions])
 
     def _read_stored(self) -> DataFrame:
-        """The newest snapshot with its partition columns."""
+        """The newest snapshot with its partition columns, without placeholders."""
         versions = self.versions()
         if not versions:
-            return self.spark.createDataFrame([], self._stored_schema())
-        return self.spark.read.schema(self._stored_schema()).parquet(
-            self._version_path(versions[-1]))
+            return self.spark.createDataFrame([], self._stored_schema()).drop(_LIVE)
+        stored = self.spark.read.schema(self._stored_schema()).parquet(self._version_path(versions[-1]))
+        return (stored.where(F.coalesce(F.col(_LIVE), F.lit(True))) if self.partitions else stored).drop(_LIVE)
 
     # -- writing ---------------------------------------------------------------
     def _prepared(self, df: DataFrame) -> DataFrame:
@@ -138,16 +144,32 @@ class SnapshotTable:
         if not versions:
             self.overwrite(rows)
             return
-        parts = list(self.partitions)
         stored = self._read_stored().where(partition_filter)
-        fresh = self._prepared(rows)
-        touched = (stored.where(condition).select(*parts)
-                   .unionByName(fresh.select(*parts)).distinct())
-        kept = (stored.join(touched, parts, "left_semi")
-                .where(~condition | condition.isNull())).checkpoint()
-        (kept.unionByName(fresh.select(*kept.columns)).write.mode("overwrite")
+        fresh = self._prepared(rows).checkpoint()
+        touched = self._partition_values(stored.where(condition), fresh)
+        if touched:
+            self._rewrite(touched, stored.where(~condition | condition.isNull()), fresh)
+
+    def _partition_values(self, *frames: DataFrame) -> list[tuple]:
+        """The partitions that hold a row of any of the frames (the months one load touches)."""
+        parts = list(self.partitions)
+        found = reduce(DataFrame.union, (f.select(*parts) for f in frames)).distinct()
+        return [tuple(r) for r in found.collect()]
+
+    def _rewrite(self, touched: list[tuple], stored: DataFrame, fresh: DataFrame) -> None:
+        """Rebuild the touched partitions of the newest snapshot from their rows in ``stored`` and ``fresh``."""
+        parts = list(self.partitions)
+        in_touched = F.lit(False)
+        for values in touched:
+            in_touched = in_touched | reduce(
+                lambda a, b: a & b, (F.col(n).eqNullSafe(F.lit(v)) for n, v in zip(parts, values)))
+        kept = stored.where(in_touched).checkpoint()
+        places = self.spark.createDataFrame(
+            touched, T.StructType([T.StructField(n, T.StringType()) for n in parts])).withColumn(_LIVE, F.lit(False))
+        (kept.unionByName(fresh.select(*kept.columns)).withColumn(_LIVE, F.lit(True))
+         .unionByName(places, allowMissingColumns=True).write.mode("overwrite")
          .option("partitionOverwriteMode", "dynamic").partitionBy(*parts)
-         .parquet(self._version_path(versions[-1])))
+         .parquet(self._version_path(self.versions()[-1])))
 
     def replace_keys(self, keys: DataFrame, rows: DataFrame) -> None:
         """Replace every row whose key matches a row of ``keys`` by ``rows``.
@@ -166,25 +188,13 @@ class SnapshotTable:
         if not self.versions():
             self.overwrite(rows)
             return
-        parts = list(self.partitions)
         key_cols = keys.columns
         stored = self._read_stored()
-        fresh = self._prepared(rows)
-        located = stored.select(*key_cols, *parts).join(keys, key_cols, "left_semi")
-        touched = [tuple(r) for r in located.select(*parts).unionByName(fresh.select(*parts))
-                   .distinct().collect()]
-        if not touched:
-            return
-        in_touched = F.lit(False)
-        for values in touched:
-            match = F.lit(True)
-            for name, value in zip(parts, values):
-                match = match & F.col(name).eqNullSafe(F.lit(value))
-            in_touched = in_touched | match
-        kept = stored.where(in_touched).join(keys, key_cols, "left_anti").checkpoint()
-        (kept.unionByName(fresh.select(*kept.columns)).write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic").partitionBy(*parts)
-         .parquet(self._version_path(self.versions()[-1])))
+        fresh = self._prepared(rows).checkpoint()
+        located = stored.select(*key_cols, *self.partitions).join(keys, key_cols, "left_semi")
+        touched = self._partition_values(located, fresh)
+        if touched:
+            self._rewrite(touched, stored.join(keys, key_cols, "left_anti"), fresh)
 
     def replace_where(self, condition: Column, rows: DataFrame) -> int:
         """New snapshot: current rows not matching ``condition`` plus ``rows``.
