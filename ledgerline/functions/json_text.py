@@ -14,17 +14,23 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 DIGITS = r"^[0-9]+$"
+INTEGER = r"^-?[0-9]+$"
 ISO_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
 
 
 def is_json_object(text: Column) -> Column:
-    """True when the text parses as a JSON object; false otherwise (null text too)."""
-    return F.coalesce(F.json_object_keys(text).isNotNull(), F.lit(False))
+    """True when the text parses as a JSON object and ends with it; false otherwise (null text too)."""
+    return F.coalesce(F.json_object_keys(text).isNotNull() & _ends_with(text, "}"), F.lit(False))
 
 
 def is_json_array(text: Column) -> Column:
-    """True when the text parses as a JSON array."""
-    return F.coalesce(F.json_array_length(text).isNotNull(), F.lit(False))
+    """True when the text parses as a JSON array and ends with it."""
+    return F.coalesce(F.json_array_length(text).isNotNull() & _ends_with(text, "]"), F.lit(False))
+
+
+def _ends_with(text: Column, bracket: str) -> Column:
+    """Whether nothing but white space follows the last bracket; the decoder ignores what does."""
+    return F.rtrim(text, F.lit(" \t\r\n")).endswith(bracket)
 
 
 def iso_date(text: Column) -> Column:

@@ -26,15 +26,20 @@ SUCCESS = "success"
 
 
 def decode_responses(responses: DataFrame) -> DataFrame:
-    """Responses with ``no_body``, ``is_object``, ``status`` and the decoded ``data`` array."""
+    """Responses with ``no_body``, ``is_object``, ``status`` and the decoded ``data`` array.
+
+    ``is_object`` depends on a row number, so that a filter on it is not pushed
+    below the decoding, where it would decode every body again.
+    """
     body = F.from_json("body", schemas.STATS_BODY)
     return responses.select(
         "response_id", "project", "date_from", "date_to", "fetched_at",
         F.col("body").isNull().alias("no_body"),
         is_json_object(F.col("body")).alias("is_object"),
-        body.alias("_b")).select(
+        body.alias("_b"), F.monotonically_increasing_id().alias("_row")).withColumn(
+        "is_object", F.col("is_object") & (F.col("_row") >= 0)).select(
         "*", F.when(F.col("is_object"), F.col("_b.status")).alias("status"),
-        F.when(F.col("is_object"), F.col("_b.data")).alias("data")).drop("_b")
+        F.when(F.col("is_object"), F.col("_b.data")).alias("data")).drop("_b", "_row")
 
 
 def stats_days(responses: DataFrame) -> DataFrame:

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from ledgerline import schemas
 from ledgerline.functions import tasks
-from ledgerline.functions.json_text import DIGITS, is_json_array
+from ledgerline.functions.json_text import DIGITS, INTEGER, is_json_array
 
 CALL_COLUMNS = list(schemas.CALL_FIELDS)
 
@@ -30,19 +30,25 @@ def decode_batches(batches: DataFrame) -> DataFrame:
 
     reason: no_body, bad_json (not a JSON array of objects) or bad_start
     (some object without an integer start); null when accepted.
+
+    ``reason`` depends on a row number, which keeps a filter on it above the
+    decoding: pushed below, the filter would decode every body again, and
+    before the batches are spread over the cluster.
     """
     calls = F.from_json("body", schemas.CALL_BODY)
     decoded = batches.select(
         "batch_id", "date_from", "date_to", "fetched_at",
         F.col("body").isNull().alias("no_body"),
         (is_json_array(F.col("body")) & calls.isNotNull()).alias("is_array"),
-        calls.alias("calls"))
-    bad_start = F.exists("calls", lambda c: c["start"].isNull() | ~c["start"].rlike(DIGITS))
-    reason = (F.when(F.col("no_body"), "no_body")
+        calls.alias("calls"), F.monotonically_increasing_id().alias("_row"))
+    decoded = decoded.withColumn("is_array", F.col("is_array") & ~F.coalesce(
+        F.exists("calls", lambda c: c.isNull()), F.lit(False)))
+    bad_start = F.exists("calls", lambda c: c["start"].isNull() | ~c["start"].rlike(INTEGER))
+    reason = (F.when(F.col("no_body") | (F.col("_row") < 0), "no_body")
               .when(~F.col("is_array"), "bad_json")
               .when(bad_start, "bad_start"))
     return decoded.withColumn("reason", reason).withColumn(
-        "n_calls", F.when(F.col("is_array"), F.size("calls")).cast("int"))
+        "n_calls", F.when(F.col("is_array"), F.size("calls")).cast("int")).drop("_row")
 
 
 def accepted_calls(batches: DataFrame) -> DataFrame:
