@@ -14,7 +14,7 @@ BANDS, BAND_REGISTERS = 20, 5
 REGISTERS = BANDS * BAND_REGISTERS
 #: Buckets up to this size compare all their members; larger ones compare with
 #: their hub and are then split by further registers.
-SMALL_BUCKET = 12
+SMALL_BUCKET = 32
 #: A larger bucket is split in this many ways, by this many more registers each time.
 SPLITS, SPLIT_REGISTERS = 2, 8
 #: A pair is dropped before the exact test only if its registers make the
@@ -58,7 +58,7 @@ def near_duplicates(docs: DataFrame, percent: int = 85) -> DataFrame:
     grouped = filled.select("doc_id", *same).join(leaders, same).select("doc_id", "n_shingles", "leader")
     distinct = (filled.join(leaders, same).where(F.col("doc_id") == F.col("leader"))
                 .select(F.col("leader").alias("id"), F.col("n_shingles").alias("size"), "registers")
-                .dropDuplicates(["id", "registers"]))
+                .dropDuplicates(["id", "registers"])).checkpoint()
 
     links = _links(distinct, docs, percent)
     lowest = grouped.groupBy("doc_id").agg(F.min("leader").alias("a"), F.max("leader").alias("high"))
@@ -87,6 +87,8 @@ def _links(distinct: DataFrame, docs: DataFrame, percent: int) -> DataFrame:
                       F.count("home").alias("homed"))
                  .where("members > 1 and not (homed = members and low = high)").select("key", "members"))
         buckets = entries.join(sizes, "key").checkpoint()
+        if buckets.isEmpty():
+            return links
         weights = buckets.groupBy("id").agg(F.sum("members").alias("weight"))
         hubs = (buckets.where(F.col("members") > SMALL_BUCKET).join(weights, "id").groupBy("key")
                 .agg(F.max_by("id", F.struct("weight", -F.col("id"))).alias("hub")))
@@ -102,6 +104,10 @@ def _links(distinct: DataFrame, docs: DataFrame, percent: int) -> DataFrame:
             return links
         linked = new.select(F.col("a").alias("id"), F.col("b").alias("hub")).union(
             new.select(F.col("b").alias("id"), F.col("a").alias("hub"))).withColumn("linked", F.lit(True))
+        # From here on only members of large buckets matter.
+        open_ids = large.select("id").distinct()
+        distinct = distinct.join(open_ids, "id", "left_semi").checkpoint()
+        docs = docs.join(open_ids.withColumnRenamed("id", "doc_id"), "doc_id", "left_semi").checkpoint()
         again = large.join(linked, ["id", "hub"], "left").select(
             "id", "key", "next", F.when(F.col("linked") | (F.col("id") == F.col("hub")), F.col("hub"))
             .otherwise(F.col("home")).alias("home"))
