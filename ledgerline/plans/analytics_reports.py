@@ -8,6 +8,7 @@ from ledgerline.operators import ads as A
 from ledgerline.operators import baskets as B
 from ledgerline.operators import customers as CU
 from ledgerline.operators import models as M
+from ledgerline.operators import order_history as H
 from ledgerline.operators import quality as Q
 from ledgerline.operators import sales as S
 from ledgerline.operators import sales_analytics as SA
@@ -22,6 +23,8 @@ MODEL_SCORE = ("2020-01-01 00:00:00", "2020-05-31 23:59:59")
 # Revenue forecast: history before this instant, forecast for the 30 days from it.
 FORECAST_FROM = "2020-06-01 00:00:00"
 FORECAST_DAYS = 30
+# Moment to which past order headers are rebuilt.
+HEADERS_AT = "2020-01-01 00:00:00"
 
 
 def _orders(spark: SparkSession, folder: str) -> DataFrame:
@@ -173,3 +176,20 @@ def cancellation_model(spark: SparkSession, folder: str) -> DataFrame:
 def revenue_forecast(spark: SparkSession, folder: str) -> DataFrame:
     """Daily revenue forecast of each large shop for the month after the history."""
     return M.revenue_forecast(_facts(spark, folder), FORECAST_FROM, FORECAST_DAYS)
+
+
+def orders_as_of(spark: SparkSession, folder: str) -> DataFrame:
+    """Order headers as they stood at the start of 2020, rebuilt from the change log."""
+    return H.orders_as_of(_orders(spark, folder), read_table(spark, folder, "order_changes"), HEADERS_AT)
+
+
+def stale_restatement_window(spark: SparkSession, folder: str) -> DataFrame:
+    """Orders edited too late for a six-month restatement to absorb the edit."""
+    return H.edits_missed_by_restatement(_orders(spark, folder), read_table(spark, folder, "order_changes"),
+                                         settings.AS_OF, settings.RESTATE_MONTHS)
+
+
+def customer_acquisition_return(spark: SparkSession, folder: str) -> DataFrame:
+    """What new customers cost per ad source and month, and what they have spent since."""
+    return SA.customer_acquisition_return(CU.customer_orders(_orders(spark, folder)), read_table(spark, folder, "shops"),
+                                          _attribution(spark, folder), _costs(spark, folder))

@@ -39,6 +39,8 @@ ORDER_LINES = _struct("id bigint, order_id bigint, item_modification_id bigint,
 CRM_ORDERS = _struct(
     "id bigint, order_number string, created_at timestamp, phone_key string, client_name string, "
     "order_sum decimal(18,2), dop_trata decimal(18,2), shop_id bigint, status_id bigint")
+ORDER_CHANGES = _struct(
+    "change_id bigint, order_id bigint, changed_at timestamp, field string, old_value string, new_value string")
 VARIANTS = _struct("id bigint, item_id bigint, sku string, prime_cost decimal(18,2)")
 PRODUCTS = _struct("id bigint, title string")
 ORDER_STATUSES = _struct("id bigint, slug string")
@@ -55,6 +57,7 @@ CALL_BATCHES = _struct(
 INPUT_TABLES: dict[str, T.StructType] = {
     "order_lines": ORDER_LINES,
     "crm_orders": CRM_ORDERS,
+    "order_changes": ORDER_CHANGES,
     "variants": VARIANTS,
     "products": PRODUCTS,
     "order_statuses": ORDER_STATUSES,
