@@ -43,9 +43,9 @@ def near_duplicates(docs: DataFrame, percent: int = 85) -> DataFrame:
     Documents with equal sets are merged by a fingerprint of the whole set and
     take part once.  The others meet in buckets of equal register slices.  A
     bucket never yields all its pairs unless it is small: otherwise members
-    are compared with the hub, the member that meets most others, and what is
-    not linked to it is looked at again in narrower buckets, until these are
-    small.  Pairs are first judged by the joint likelihood of their registers
+    are compared with the hub, the member that meets most others.  While a
+    large bucket holds documents of more than one group, it is looked at again
+    in narrower buckets.  Pairs are first judged by the joint likelihood of their registers
     and then confirmed on the whole sets.
     """
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
@@ -76,41 +76,39 @@ def near_duplicates(docs: DataFrame, percent: int = 85) -> DataFrame:
 def _links(distinct: DataFrame, docs: DataFrame, percent: int) -> DataFrame:
     """Confirmed links (a, b) that connect all documents connected by any similarity link."""
     band = F.explode(F.sequence(F.lit(0), F.lit(BANDS - 1))).alias("band")
+    # ``home`` is the group that the links found so far put a document in.
     entries = (distinct.select("id", "registers", band)
                .select("id", F.xxhash64("band", _slice(F.col("band") * BAND_REGISTERS, BAND_REGISTERS)).alias("key"),
-                       ((F.col("band") + 1) * BAND_REGISTERS).alias("next"), F.lit(None).cast("long").alias("home")))
-    spark = docs.sparkSession
-    links = spark.createDataFrame([], "a long, b long")
+                       ((F.col("band") + 1) * BAND_REGISTERS).alias("next"), F.col("id").alias("home")))
+    links, first = docs.sparkSession.createDataFrame([], "a long, b long"), True
     while True:
-        sizes = (entries.groupBy("key")
-                 .agg(F.count(F.lit(1)).alias("members"), F.min("home").alias("low"), F.max("home").alias("high"),
-                      F.count("home").alias("homed"))
-                 .where("members > 1 and not (homed = members and low = high)").select("key", "members"))
-        buckets = entries.join(sizes, "key").checkpoint()
+        buckets = entries.join(_undecided(entries), "key").checkpoint()
         if buckets.isEmpty():
             return links
-        weights = buckets.groupBy("id").agg(F.sum("members").alias("weight"))
-        hubs = (buckets.where(F.col("members") > SMALL_BUCKET).join(weights, "id").groupBy("key")
-                .agg(F.max_by("id", F.struct("weight", -F.col("id"))).alias("hub")))
-        large = buckets.join(hubs, "key").checkpoint()
+        large = buckets.where(F.col("members") > SMALL_BUCKET)
+        weights = large.groupBy("id").agg(F.sum("members").alias("weight"))
+        hubs = (large.join(weights, "id").groupBy("key")
+                .agg(F.max_by(F.struct("id", "home"), F.struct("weight", -F.col("id"))).alias("hub")))
+        to_hub = large.join(hubs, "key").where(F.col("home") != F.col("hub.home"))
         small = buckets.where(F.col("members") <= SMALL_BUCKET).select("key", "id", "home")
         other = small.select("key", F.col("id").alias("b"), F.col("home").alias("home_b"))
-        pairs = (small.join(other, "key").where("id < b and not coalesce(home = home_b, false)")
-                 .select(F.col("id").alias("a"), "b")
-                 .union(large.where("id != hub").select(F.least("id", "hub"), F.greatest("id", "hub"))).distinct())
+        pairs = (small.join(other, "key").where("id < b and home != home_b").select(F.col("id").alias("a"), "b")
+                 .union(to_hub.select(F.least("id", "hub.id"), F.greatest("id", "hub.id"))).distinct())
         new = _confirmed(pairs, distinct, docs, percent).checkpoint()
         links = links.union(new)
         if large.isEmpty():
             return links
-        linked = new.select(F.col("a").alias("id"), F.col("b").alias("hub")).union(
-            new.select(F.col("b").alias("id"), F.col("a").alias("hub"))).withColumn("linked", F.lit(True))
-        # From here on only members of large buckets matter.
-        open_ids = large.select("id").distinct()
-        distinct = distinct.join(open_ids, "id", "left_semi").checkpoint()
-        docs = docs.join(open_ids.withColumnRenamed("id", "doc_id"), "doc_id", "left_semi").checkpoint()
-        again = large.join(linked, ["id", "hub"], "left").select(
-            "id", "key", "next", F.when(F.col("linked") | (F.col("id") == F.col("hub")), F.col("hub"))
-            .otherwise(F.col("home")).alias("home"))
+        again = large.drop("members")
+        if not new.isEmpty():
+            groups = components(links).withColumnRenamed("node", "id")
+            again = (again.join(groups, "id", "left")
+                     .select("id", "key", "next", F.coalesce("component", "id").alias("home")))
+            again = again.join(_undecided(again), "key").drop("members").checkpoint()
+        if first:
+            # From here on only the members of large buckets matter.
+            open_ids, first = again.select("id").distinct(), False
+            distinct = distinct.join(open_ids, "id", "left_semi").checkpoint()
+            docs = docs.join(open_ids.withColumnRenamed("id", "doc_id"), "doc_id", "left_semi").checkpoint()
         split = F.explode(F.sequence(F.lit(0), F.lit(SPLITS - 1))).alias("split")
         entries = (again.join(distinct.select("id", "registers"), "id")
                    .select("id", "key", "next", "home", "registers", split)
@@ -119,6 +117,12 @@ def _links(distinct: DataFrame, docs: DataFrame, percent: int) -> DataFrame:
                            (F.col("next") + SPLITS * SPLIT_REGISTERS).alias("next"), "home"))
 
 
+def _undecided(entries: DataFrame) -> DataFrame:
+    """(key, members) of the buckets that hold documents of more than one group."""
+    return (entries.groupBy("key").agg(F.count(F.lit(1)).alias("members"), F.min("home").alias("low"),
+                                       F.max("home").alias("high")).where("low < high").select("key", "members"))
+
+
 def _confirmed(pairs: DataFrame, distinct: DataFrame, docs: DataFrame, percent: int) -> DataFrame:
     """The pairs (a, b) that reach the similarity, first by their registers, then on their whole sets."""
     def side(name):
@@ -127,13 +131,12 @@ def _confirmed(pairs: DataFrame, distinct: DataFrame, docs: DataFrame, percent:
 
     likely = (pairs.join(side("a"), "a").join(side("b"), "b")
               .where(F.least("size_a", "size_b") * 100 >= F.greatest("size_a", "size_b") * percent)
-              .mapInArrow(sketch_kernels.plausible_batches(percent / 100, SLACK), "a long, b long")
-              .distinct().checkpoint())
+              .mapInArrow(sketch_kernels.plausible_batches(percent / 100, SLACK), "a long, b long").checkpoint())
     needed = likely.select(F.col("a").alias("doc_id")).union(likely.select("b")).distinct()
     texts = docs.join(needed, "doc_id", "left_semi")
     return (likely.join(texts.select(F.col("doc_id").alias("a"), F.col("text").alias("text_a")), "a")
             .join(texts.select(F.col("doc_id").alias("b"), F.col("text").alias("text_b")), "b")
-            .mapInArrow(sketch_kernels.similar_batches(percent), "a long, b long").distinct())
+            .mapInArrow(sketch_kernels.similar_batches(percent), "a long, b long"))
 
 
 def drop_near_duplicates(docs: DataFrame, percent: int = 85) -> DataFrame:
