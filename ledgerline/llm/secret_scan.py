@@ -23,12 +23,16 @@ KINDS = {
 }
 #: Kind of what only the tests of randomness find.
 RANDOM = "random"
-CANDIDATE, LEAST_LENGTH = r"[A-Za-z0-9+/_=-]{24,}", 24
+#: An equals sign only ends a string, so that the value of ``name=value`` is tested apart from its name.
+CANDIDATE, LEAST_LENGTH = r"[A-Za-z0-9+/_-]{24,}=*", 24
 #: Alphabets of encodings; the first whose pattern fits a string is taken to be its own.
 ENCODINGS = (
     (r"^(?=.*[0-9])(?=.*[a-f])[0-9a-f]+$", "0123456789abcdef"),
     (r"^(?=.*[0-9])(?=.*[A-F])[0-9A-F]+$", "0123456789ABCDEF"),
     (r"^(?=.*[2-7])(?=.*[A-Z])[A-Z2-7]+=*$", "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567"),
+    (r"^(?=.*[2-7])(?=.*[a-z])[a-z2-7]+=*$", "abcdefghijklmnopqrstuvwxyz234567"),
+    (r"^(?=.*[0-9])(?=.*[A-Z])[A-Z0-9]+$", "ABCDEFGHIJKLMNOPQRSTUVWXYZ0123456789"),
+    (r"^(?=.*[0-9])(?=.*[a-z])[a-z0-9]+$", "abcdefghijklmnopqrstuvwxyz0123456789"),
     (r"^(?=.*[0-9])(?=.*[A-Z])(?=.*[a-z])[A-Za-z0-9]+$",
      "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789"),
     (r"^(?=.*[0-9])(?=.*[A-Z])(?=.*[a-z])[A-Za-z0-9+/_-]+=*$",

@@ -159,6 +159,19 @@ def test_secrets_of_known_forms_and_random_strings(spark):
     assert masked[3] is None and masked[5] == made[4][1]
 
 
+def test_secrets_of_one_case_and_values_beside_their_names(spark):
+    rng = random.Random(5)
+    upper, digits = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "0123456789"
+    # Invented keys: letters of one case with digits, and values right after their names.
+    keys = ["".join(rng.choice(letters) for _ in range(40)) for letters in (
+        upper.lower() + digits, upper + digits, upper + upper.lower() + digits + "+/", upper + upper.lower() + digits)]
+    names = ["", "", "AWS_SECRET_ACCESS_KEY=", "sig="]
+    made = [(i, f"see {name}{key} there") for i, (name, key) in enumerate(zip(names, keys))]
+    found = find_secrets(spark.createDataFrame(made, "doc_id long, text string")).collect()
+    assert {r.doc_id: [(s.kind, s.start, s.end) for s in r.spans] for r in found} == {
+        i: [("random", 4 + len(name), 44 + len(name))] for i, name in enumerate(names)}
+
+
 def test_best_fit_plan_places_every_piece_once_without_gaps():
     rng = random.Random(6)
     counts = collections.Counter(rng.randrange(1, 101) for _ in range(3000))
