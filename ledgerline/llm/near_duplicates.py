@@ -12,22 +12,15 @@ from ledgerline.llm.graphs import components
 #: similarity 0.85 share no slice with a probability of about 1 in 100,000.
 BANDS, BAND_REGISTERS = 20, 5
 REGISTERS = BANDS * BAND_REGISTERS
-#: Buckets up to this size compare all their members; larger ones compare with
-#: their hub and are then split by further registers.
+#: Buckets up to this size compare all their members at once; larger ones first compare with their hub.
 SMALL_BUCKET = 32
-#: A larger bucket is split in this many ways, by this many more registers each time.
-SPLITS, SPLIT_REGISTERS = 2, 8
+#: Members on either side of one comparison of register tables.
+SIDE = 1000
 #: A pair is dropped before the exact test only if its registers make the
 #: threshold less likely than the best estimate by this log-likelihood (about 4.5 sigma).
 SLACK = 10.0
 
 
-def _slice(start: Column, count: int) -> Column:
-    """``count`` registers from a position on, wrapping around at the end."""
-    at = F.pmod(start, F.lit(REGISTERS)) * 2 + 1
-    return F.substring(F.concat("registers", "registers"), at.cast("int"), F.lit(2 * count))
-
-
 def near_duplicates(docs: DataFrame, percent: int = 85) -> DataFrame:
     """Group documents whose sets of five-word shingles overlap.
 
@@ -41,12 +34,12 @@ def near_duplicates(docs: DataFrame, percent: int = 85) -> DataFrame:
     without doc_id gets no component and is kept.
 
     Documents with equal sets are merged by a fingerprint of the whole set and
-    take part once.  The others meet in buckets of equal register slices.  A
-    bucket never yields all its pairs unless it is small: otherwise members
-    are compared with the hub, the member that meets most others.  While a
-    large bucket holds documents of more than one group, it is looked at again
-    in narrower buckets.  Pairs are first judged by the joint likelihood of their registers
-    and then confirmed on the whole sets.
+    take part once.  The others meet in buckets of equal register slices, and
+    every pair of a bucket is compared unless links found before already put
+    both in one group: members of a large bucket are first compared with the
+    hub, the member that meets most others, and then across the groups that
+    are left.  Pairs are first judged by their registers and then confirmed
+    on the whole sets.
     """
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
     sketches = docs.mapInArrow(
@@ -76,45 +69,59 @@ def near_duplicates(docs: DataFrame, percent: int = 85) -> DataFrame:
 def _links(distinct: DataFrame, docs: DataFrame, percent: int) -> DataFrame:
     """Confirmed links (a, b) that connect all documents connected by any similarity link."""
     band = F.explode(F.sequence(F.lit(0), F.lit(BANDS - 1))).alias("band")
+    part = F.substring("registers", F.col("band") * 2 * BAND_REGISTERS + 1, F.lit(2 * BAND_REGISTERS))
     # ``home`` is the group that the links found so far put a document in.
     entries = (distinct.select("id", "registers", band)
-               .select("id", F.xxhash64("band", _slice(F.col("band") * BAND_REGISTERS, BAND_REGISTERS)).alias("key"),
-                       ((F.col("band") + 1) * BAND_REGISTERS).alias("next"), F.col("id").alias("home")))
-    links, first = docs.sparkSession.createDataFrame([], "a long, b long"), True
-    while True:
-        buckets = entries.join(_undecided(entries), "key").checkpoint()
-        if buckets.isEmpty():
-            return links
-        large = buckets.where(F.col("members") > SMALL_BUCKET)
-        weights = large.groupBy("id").agg(F.sum("members").alias("weight"))
-        hubs = (large.join(weights, "id").groupBy("key")
-                .agg(F.max_by(F.struct("id", "home"), F.struct("weight", -F.col("id"))).alias("hub")))
-        to_hub = large.join(hubs, "key").where(F.col("home") != F.col("hub.home"))
-        small = buckets.where(F.col("members") <= SMALL_BUCKET).select("key", "id", "home")
-        other = small.select("key", F.col("id").alias("b"), F.col("home").alias("home_b"))
-        pairs = (small.join(other, "key").where("id < b and home != home_b").select(F.col("id").alias("a"), "b")
-                 .union(to_hub.select(F.least("id", "hub.id"), F.greatest("id", "hub.id"))).distinct())
-        new = _confirmed(pairs, distinct, docs, percent).checkpoint()
-        links = links.union(new)
+               .select("id", "band", F.xxhash64("band", part).alias("key"), F.col("id").alias("home")))
+    buckets = entries.join(_undecided(entries), "key").checkpoint()
+    large = buckets.where(F.col("members") > SMALL_BUCKET)
+    weights = large.groupBy("id").agg(F.sum("members").alias("weight"))
+    hubs = (large.join(weights, "id").groupBy("key")
+            .agg(F.max_by("id", F.struct("weight", -F.col("id"))).alias("hub")))
+    to_hub = large.join(hubs, "key").where("id != hub")
+    small = buckets.where(F.col("members") <= SMALL_BUCKET).select("key", "id")
+    pairs = (small.join(small.select("key", F.col("id").alias("b")), "key").where("id < b")
+             .select(F.col("id").alias("a"), "b")
+             .union(to_hub.select(F.least("id", "hub"), F.greatest("id", "hub"))).distinct())
+    links = _confirmed(pairs, distinct, docs, percent).checkpoint()
+    # The likeliest pairs of two groups come first, as one link makes all others between them needless.
+    for every in (False, True):
         if large.isEmpty():
             return links
-        again = large.drop("members")
-        if not new.isEmpty():
-            groups = components(links).withColumnRenamed("node", "id")
-            again = (again.join(groups, "id", "left")
-                     .select("id", "key", "next", F.coalesce("component", "id").alias("home")))
-            again = again.join(_undecided(again), "key").drop("members").checkpoint()
-        if first:
-            # From here on only the members of large buckets matter.
-            open_ids, first = again.select("id").distinct(), False
-            distinct = distinct.join(open_ids, "id", "left_semi").checkpoint()
-            docs = docs.join(open_ids.withColumnRenamed("id", "doc_id"), "doc_id", "left_semi").checkpoint()
-        split = F.explode(F.sequence(F.lit(0), F.lit(SPLITS - 1))).alias("split")
-        entries = (again.join(distinct.select("id", "registers"), "id")
-                   .select("id", "key", "next", "home", "registers", split)
-                   .select("id", F.xxhash64("key", "split", _slice(F.col("next") + F.col("split") * SPLIT_REGISTERS,
-                                                                   SPLIT_REGISTERS)).alias("key"),
-                           (F.col("next") + SPLITS * SPLIT_REGISTERS).alias("next"), "home"))
+        groups = components(links).withColumnRenamed("node", "id")
+        large = (large.select("id", "band", "key").join(groups, "id", "left")
+                 .select("id", "band", "key", F.coalesce("component", "id").alias("home")))
+        large = large.join(_undecided(large), "key").checkpoint()
+        pairs = _across_groups(large, distinct, percent, every).distinct()
+        links = links.union(_confirmed(pairs, distinct, docs, percent)).checkpoint()
+    return links
+
+
+def _across_groups(buckets: DataFrame, distinct: DataFrame, percent: int, every: bool) -> DataFrame:
+    """The pairs (a, b) of documents of different groups in a bucket whose registers allow the threshold.
+
+    Without ``every``, a document is paired only with the likeliest of each
+    group at a time.  Documents outside a bucket's largest group meet all its
+    members, in tables of about SIDE by SIDE that are dealt out one by one.
+    """
+    groups = buckets.groupBy("key", "home").agg(F.count(F.lit(1)).alias("n"))
+    sides = groups.groupBy("key").agg(
+        F.max_by("home", F.struct("n", "home")).alias("main"),
+        F.ceil((F.sum("n") - F.max("n")) / SIDE).alias("rows"), F.ceil(F.sum("n") / SIDE).alias("columns"))
+    placed = (buckets.drop("members").join(sides, "key")
+              .join(distinct.select("id", "registers"), "id"))
+
+    def side(members, own, other):
+        """Members in their own share of the bucket, once for each share of the other side."""
+        # New names for the columns, as both sides come from the same table.
+        return members.select(*(F.col(c).alias(c) for c in ("key", "band", "id", "home", "registers")),
+                              F.pmod(F.xxhash64("id"), F.col(own)).alias(own),
+                              F.explode(F.sequence(F.lit(0).cast("long"), F.col(other) - 1)).alias(other))
+
+    table = ["key", "rows", "columns"]
+    return (side(placed.where("home != main"), "rows", "columns").groupBy(*table)
+            .cogroup(side(placed, "columns", "rows").groupBy(*table))
+            .applyInArrow(sketch_kernels.pairs_across(BANDS, percent / 100, SLACK, every), "a long, b long"))
 
 
 def _undecided(entries: DataFrame) -> DataFrame:

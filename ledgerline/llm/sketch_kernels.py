@@ -25,6 +25,8 @@ BASE, RATE, LIMIT = 1.001, 20.0, 65534
 WORD_BYTES = tk.byte_class([(0x20, 0x20), (0x09, 0x0D)])
 #: Shingles whose hash functions are evaluated together; keeps the work in the CPU cache.
 BLOCK = 1 << 14
+#: Shingles of compared texts that a task keeps at hand, give or take the texts of one step.
+MOST_HELD = 1 << 21
 
 
 def shingle_sets(column):
@@ -138,14 +140,60 @@ def plausible_batches(threshold, slack):
     return run
 
 
+def least_equal(count, threshold, slack):
+    """The fewest equal registers of ``count`` with which a similarity of ``threshold`` is not given up."""
+    share = np.clip(np.arange(count + 1) / count, 1e-12, 1 - 1e-12)
+    top = min(threshold, 1 - 1e-12)
+    against = count * (share * np.log(share / top) + (1 - share) * np.log((1 - share) / (1 - top)))
+    return int(np.argmax((against <= slack) | (share >= top)))
+
+
+def pairs_across(bands, threshold, slack, every):
+    """Cogrouped Arrow function: two sides of a bucket -> pairs (a, b) of different homes that may be similar.
+
+    A pair that meets in several bands counts only in the first of them.
+    Without ``every``, each document of the left side gets only the one with
+    most equal registers of each home.
+    """
+    def run(left, right):
+        found = [np.empty((2, 0), np.int64)]
+        if left.num_rows and right.num_rows:
+            ids, homes = right.column("id").to_numpy(), right.column("home").to_numpy()
+            table = np.frombuffer(b"".join(right.column("registers").to_pylist()), "<u2").reshape(len(ids), -1)
+            least, band = least_equal(table.shape[1], threshold, slack), left.column("band")[0].as_py()
+            for a, home, own in zip(*(left.column(c).to_pylist() for c in ("id", "home", "registers"))):
+                same = table == np.frombuffer(own, "<u2")
+                equal = np.count_nonzero(same, axis=1)
+                at = np.flatnonzero((equal >= least) & (homes != home))
+                at = at[same[at].reshape(len(at), bands, -1).all(axis=2).argmax(axis=1) == band] if len(at) else at
+                if not every:
+                    at = at[np.argsort(-equal[at], kind="stable")]
+                    at = at[np.unique(homes[at], return_index=True)[1]]
+                found.append(np.stack([np.minimum(ids[at], a), np.maximum(ids[at], a)]))
+        a, b = np.concatenate(found, axis=1)
+        return pa.table({"a": a, "b": b})
+    return run
+
+
 def similar_batches(share_of_hundred):
-    """mapInArrow function: keeps the pairs whose whole shingle sets reach the similarity."""
+    """mapInArrow function: keeps the pairs whose whole shingle sets reach the similarity.
+
+    The set of a text that comes again soon is not computed again.
+    """
     def run(batches):
+        known, held = {}, 0
         for batch in batches:
             for lo in range(0, batch.num_rows, 500):
                 part = batch.slice(lo, 500)
+                if held > MOST_HELD:
+                    known, held = {}, 0
+                texts = [part.column(c).to_pylist() for c in ("text_a", "text_b")]
+                new = list({t for column in texts for t in column} - known.keys())
+                for text, values in zip(new, shingle_sets(pa.array(new, pa.string()))):
+                    known[text] = values
+                    held += len(values) + 1
                 keep = []
-                for x, y in zip(shingle_sets(part.column("text_a")), shingle_sets(part.column("text_b"))):
+                for x, y in zip(*([known[t] for t in column] for column in texts)):
                     both = len(np.intersect1d(x, y, assume_unique=True))
                     keep.append(both > 0 and 100 * both >= share_of_hundred * (len(x) + len(y) - both))
                 yield part.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))

@@ -71,6 +71,24 @@ def test_near_duplicates_match_all_pairs(docs, rows):
     assert sorted(left) == sorted({i for i, c in label.items() if i == c})
 
 
+def test_near_duplicates_inside_a_large_family(spark):
+    """Made-up texts that all share most of their words; only the two of each pair are near copies."""
+    rng, made = random.Random(8), []
+    for number in range(300):
+        # Two families change at most one of four places alike, which keeps them under the threshold.
+        own = [4 + 5 * (19 * i + (number // 19 + number % 19 * i) % 19) for i in range(4)]
+        first = [f"own{number}" if place in own else f"shared{place}" for place in range(400)]
+        second = list(first)
+        for place in rng.sample(sorted(set(range(4, 400, 5)) - set(own)), 6):
+            second[place] = f"other{number}"
+        made += [(2 * number, " ".join(first)), (2 * number + 1, " ".join(second))]
+    sets = [_shingles(text) for _, text in made]
+    assert all(100 * len(x & y) >= 85 * len(x | y) for x, y in zip(sets[::2], sets[1::2]))
+    assert not any(100 * len(x & y) >= 85 * len(x | y) for n, x in enumerate(sets[::2]) for y in sets[:2 * n:2])
+    found = near_duplicates(spark.createDataFrame(made, "doc_id long, text string")).collect()
+    assert {r.doc_id: r.component_id for r in found} == {i: i - i % 2 for i in range(600)}
+
+
 def test_repeated_passages_match_all_strings(docs, rows):
     place = [(float("inf") if i is None else i, (t or "").encode()) for i, t, *_ in rows]
     first = {}
