@@ -1,4 +1,4 @@
-"""Repeated passages of 100 bytes or more, found by naming strings of growing length."""
+"""Repeated passages of 100 bytes or more, found by naming strings at chosen anchors."""
 
 from __future__ import annotations
 
@@ -21,7 +21,7 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
     n_bytes, n_removed, ``removed`` (maximal runs of removed bytes, end
     exclusive) and kept_sha256, the digest of the remaining bytes.
 
-    This is prefix doubling over chosen positions.  Every string of 100 bytes
+    Strings are named by rolling hashes and compared once.  Every string of 100 bytes
     is known by its anchor, the 32-byte string inside it with the least
     scrambled name, so sorting the anchors decides most positions at once: an
     anchor that occurs once has no repeats, and where all bytes around equal
