@@ -9,6 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline.llm.contamination import contamination
+from ledgerline.llm.filter_audit import audit_filters
+from ledgerline.llm.fingerprint_groups import fingerprint_groups
 from ledgerline.llm.html_extraction import extract_text
 from ledgerline.llm.language_id import identify_languages
 from ledgerline.llm.near_duplicates import near_duplicates
@@ -17,6 +19,7 @@ from ledgerline.llm.quality_rules import judge_documents
 from ledgerline.llm.repeated_passages import repeated_passages
 from ledgerline.llm.secret_scan import KINDS, find_secrets
 from ledgerline.llm.toxicity import score_toxicity
+from ledgerline.llm.whitening import whiten
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -103,3 +106,19 @@ def main_text_of_pages(spark: SparkSession, folder: str) -> DataFrame:
     """The main text of every page."""
     found = extract_text(_table(spark, folder, "pages"))
     return found.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def fingerprinted_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document with its SimHash fingerprint in hexadecimal digits and its group of close ones."""
+    found = fingerprint_groups(_table(spark, folder, "documents"))
+    return found.select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
+
+
+def filter_interactions(spark: SparkSession, folder: str) -> DataFrame:
+    """What five document filters remove from every language, step by step in all their orders."""
+    return audit_filters(_table(spark, folder, "documents"), _table(spark, folder, "labels"))
+
+
+def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Every embedding on the 16 leading principal components, scaled to unit variance."""
+    return whiten(_table(spark, folder, "embeddings"))
