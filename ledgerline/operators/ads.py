@@ -15,7 +15,7 @@ one day, so no key can grow with the data volume.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerline import schemas
@@ -45,8 +45,8 @@ def decode_responses(responses: DataFrame) -> DataFrame:
 def stats_days(responses: DataFrame) -> DataFrame:
     """One row per element of every decodable body's ``data`` array, any status.
 
-    Columns: response_id, project, fetched_at, status, position, day, costs
-    (text values, repeated keys resolved to the last), attributions.
+    Columns: response_id, project, date_from, fetched_at, status, position, day,
+    costs (text values, repeated keys resolved to the last), attributions.
     """
     return days_of(decode_responses(responses))
 
@@ -54,9 +54,9 @@ def stats_days(responses: DataFrame) -> DataFrame:
 def days_of(decoded: DataFrame) -> DataFrame:
     """``stats_days`` from responses already decoded by ``decode_responses``."""
     decoded = decoded.where("is_object")
-    return (decoded.select("response_id", "project", "fetched_at", "status",
+    return (decoded.select("response_id", "project", "date_from", "fetched_at", "status",
                            F.posexplode("data").alias("position", "d"))
-            .select("response_id", "project", "fetched_at", "status",
+            .select("response_id", "project", "date_from", "fetched_at", "status",
                     F.col("position").cast("int").alias("position"),
                     iso_date(F.col("d.date")).alias("day"),
                     last_value_map(F.col("d.costs")).alias("costs"),
@@ -90,16 +90,16 @@ def chosen_days(days: DataFrame) -> DataFrame:
     """
     return (days.where(F.col("day").isNotNull())
             .groupBy("project", "day")
-            .agg(F.max_by(F.struct("response_id", "costs", "attributions"),
+            .agg(F.max_by(F.struct("response_id", "date_from", "position", "costs", "attributions"),
                           F.struct("response_id", "position")).alias("c"))
-            .select("project", "day", "c.response_id", "c.costs", "c.attributions"))
+            .select("project", "day", "c.*"))
 
 
-def cost_rows(chosen: DataFrame) -> DataFrame:
-    """cost_per_day rows of chosen days: date, source, cost, shop."""
-    return (chosen.select("project", "day", F.explode("costs").alias("source", "amount"))
+def cost_rows(chosen: DataFrame, *more: Column) -> DataFrame:
+    """cost_per_day rows of chosen days: date, source, cost, shop and any ``more`` columns of the day."""
+    return (chosen.select("*", F.explode("costs").alias("source", "amount"))
             .select(F.col("day").alias("date"), "source",
-                    ad_cost(F.col("amount")).alias("cost"), F.col("project").alias("shop")))
+                    ad_cost(F.col("amount")).alias("cost"), F.col("project").alias("shop"), *more))
 
 
 def attribution_rows(chosen: DataFrame) -> DataFrame:
@@ -166,17 +166,20 @@ def rejected_of(decoded: DataFrame) -> DataFrame:
               .when(~F.col("is_object"), "bad_json")
               .when(F.col("status").isNull() | (F.col("status") != SUCCESS), "not_success")
               .when(F.col("data").isNull() | (F.size("data") == 0), "no_data"))
-    flagged = decoded.withColumn("reason", reason)
-    good = (flagged.where(F.col("reason").isNull())
-            .groupBy("project", "date_from")
-            .agg(F.max("response_id").alias("last_good")))
-    return (flagged.where(F.col("reason").isNotNull())
-            .join(good, ["project", "date_from"], "left")
+    return (decoded.withColumn("reason", reason).where(F.col("reason").isNotNull())
+            .join(last_usable(decoded), ["project", "date_from"], "left")
             .select("response_id", "project", "date_from", "fetched_at", "reason",
                     F.coalesce(F.col("last_good") > F.col("response_id"), F.lit(False))
                     .alias("retried")))
 
 
+def last_usable(decoded: DataFrame) -> DataFrame:
+    """(project, date_from, last_good): the newest successful response with data of each window."""
+    usable = (F.col("status") == SUCCESS) & (F.size("data") > 0)
+    return (decoded.where(usable).groupBy("project", "date_from")
+            .agg(F.max("response_id").alias("last_good")))
+
+
 def coverage_gaps(responses: DataFrame, last_day: str) -> DataFrame:
     """Runs of days without usable costs, from each shop's first covered day to ``last_day``.
 

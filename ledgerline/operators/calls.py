@@ -79,11 +79,11 @@ def parse_call_batches(batches: DataFrame) -> DataFrame:
 def first_copies(calls: DataFrame) -> DataFrame:
     """One row per entry_id: the copy with the smallest (batch_id, position).
 
-    Keeps ``batch_id`` and ``position`` of the kept copy beside the fields.
+    Keeps ``batch_id``, ``date_from`` and ``position`` of the kept copy beside the fields.
     """
     return (calls.where(F.col("entry_id").isNotNull())
             .groupBy("entry_id")
-            .agg(F.min_by(F.struct("batch_id", "position", *CALL_COLUMNS),
+            .agg(F.min_by(F.struct("batch_id", "date_from", "position", *CALL_COLUMNS),
                           F.struct("batch_id", "position")).alias("c"))
             .select("c.*"))
 
@@ -104,10 +104,8 @@ def rejected_batches(batches: DataFrame) -> DataFrame:
 
 def rejected_of(decoded: DataFrame) -> DataFrame:
     """``rejected_batches`` from batches already decoded by ``decode_batches``."""
-    good = (decoded.where(F.col("reason").isNull())
-            .groupBy("date_from", "date_to").agg(F.max("batch_id").alias("last_good")))
     return (decoded.where(F.col("reason").isNotNull())
-            .join(good, ["date_from", "date_to"], "left")
+            .join(last_accepted(decoded), ["date_from", "date_to"], "left")
             .select("batch_id", "date_from", "date_to", "fetched_at", "reason",
                     F.when(F.col("reason") != "bad_json", F.col("n_calls")).cast("int")
                     .alias("calls"),
@@ -115,6 +113,12 @@ def rejected_of(decoded: DataFrame) -> DataFrame:
                     .alias("retried")))
 
 
+def last_accepted(decoded: DataFrame) -> DataFrame:
+    """(date_from, date_to, last_good): the newest accepted batch of each range."""
+    return (decoded.where(F.col("reason").isNull())
+            .groupBy("date_from", "date_to").agg(F.max("batch_id").alias("last_good")))
+
+
 def late_calls(batches: DataFrame) -> DataFrame:
     """Calls delivered by a batch whose requested range does not contain them."""
     calls = accepted_calls(batches)

@@ -130,6 +130,33 @@ def _brute_events(folder):
     return list(_brute_calls(folder).values())
 
 
+def test_second_run_reads_new_batches_only(spark, sf0001, workdir):
+    targets = calls_sync.CallTargets.at(spark, workdir)
+    targets.applied.overwrite(spark.createDataFrame([(70,)], calls_sync.APPLIED))
+    scan = targets.new_of(spark.read.parquet(f"{sf0001}/call_batches.parquet"))
+    plan = scan._jdf.queryExecution().executedPlan().toString()
+    assert "GreaterThan(batch_id,70)" in plan
+
+
+def test_calls_keep_their_first_copy_over_runs(spark, workdir):
+    """Made-up batches: a repeated entry_id with another start, a call of the future and one behind the mark."""
+    first = calls_sync.settings.CALLS_SEED + 1
+
+    def batch(number, *calls):
+        body = json.dumps([{"start": first + start, "entry_id": entry} for start, entry in calls])
+        return (number, first, first + 99, None, body)
+
+    rows = [batch(1, (50, "a"), (900, "future")), (2, first, first + 99, None, None), batch(3, (60, "a"), (10, "late"), (20, "future"))]
+    targets = calls_sync.CallTargets.at(spark, workdir)
+    schema = schemas.CALL_BATCHES
+    calls_sync.sync_calls(spark.createDataFrame(rows[:2], schema), targets, first + 500)
+    assert [r.retried for r in targets.rejected.read().collect()] == [False]
+    calls_sync.sync_calls(spark.createDataFrame(rows, schema), targets, first + 500)
+    found = calls_sync.sync_calls(spark.createDataFrame(rows, schema), targets, first + 1000)
+    assert sorted((r.entry_id, r.start - first) for r in found.collect()) == [("a", 50), ("future", 900), ("late", 10)]
+    assert [r.retried for r in targets.rejected.read().collect()] == [True]
+
+
 def test_missed_callbacks_brute_force(spark, sf001):
     names = schemas.CALL_FIELDS
     calls = [dict(zip(names, c)) for c in _brute_events(sf001)]
