@@ -50,6 +50,11 @@ def month_start(day: Column) -> Column:
     return F.trunc(day, "month")
 
 
+def epoch_month(seconds: Column) -> Column:
+    """First day of the UTC month of epoch seconds."""
+    return month_start(epoch_date(seconds))
+
+
 def year_start(day: Column) -> Column:
     """First day of the year of a date."""
     return F.trunc(day, "year")

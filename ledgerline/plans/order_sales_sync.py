@@ -18,7 +18,7 @@ an error stops the run.  Only the one-row decision reaches the driver.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -26,12 +26,13 @@ from pyspark.sql import functions as F
 
 from ledgerline import schemas
 from ledgerline.functions.calendar import (
-    parse_utc, ts_lit, utc_date, utc_month, whole_days_between, year_start,
+    parse_utc, ts_lit, utc_date, whole_days_between, year_start,
 )
 from ledgerline.operators import rollups as R
 from ledgerline.operators.sales import order_sales
 from ledgerline.plans import settings
 from ledgerline.sources.tables import CrmTables
+from ledgerline.sources.month_table import MonthTable
 from ledgerline.sources.targets import SnapshotTable
 
 
@@ -39,7 +40,7 @@ from ledgerline.sources.targets import SnapshotTable
 class SalesTargets:
     """The order-sales table and its three rollups under one folder."""
 
-    sales: SnapshotTable
+    sales: MonthTable
     by_day: SnapshotTable
     by_month: SnapshotTable
     by_year: SnapshotTable
@@ -48,10 +49,9 @@ class SalesTargets:
     def at(cls, spark: SparkSession, folder: str) -> "SalesTargets":
         folder = folder.rstrip("/")
         rollup = lambda name: SnapshotTable(spark, f"{folder}/{name}", schemas.ROLLUP,
-                                            {"year": lambda: year_start(F.col("period"))})
+                                            {"year": ("period", year_start)})
         return cls(
-            sales=SnapshotTable(spark, f"{folder}/order_sales", schemas.ORDER_SALES,
-                                {"created_month": lambda: utc_month(F.col("created_at"))}),
+            sales=MonthTable(spark, f"{folder}/order_sales", schemas.ORDER_SALES, "created_at"),
             by_day=rollup("orders_by_day"), by_month=rollup("orders_by_month"),
             by_year=rollup("orders_by_year"))
 
@@ -105,13 +105,12 @@ def restatement_cutoff(as_of: str, horizon_months: int = settings.RESTATE_MONTHS
 
 
 def delete_after(targets: SalesTargets, cutoff: str | datetime) -> DataFrame:
-    """Republish the order-sales table without rows created strictly after ``cutoff``.
+    """Remove rows created strictly after ``cutoff`` from the order-sales table.
 
-    A row exactly at the cutoff, and a row with no ``created_at``, stays.
+    A row exactly at the cutoff, and a row with no ``created_at``, stays.  No
+    row is written: the removal is an entry in the table's manifest.
     """
-    condition = F.col("created_at") > ts_lit(cutoff)
-    kept = targets.sales.read().where(~condition | condition.isNull())
-    targets.sales.overwrite(kept)
+    targets.sales.replace_after(parse_utc(cutoff) if isinstance(cutoff, str) else cutoff)
     return targets.sales.read()
 
 
@@ -136,14 +135,14 @@ def read_rollups(targets: SalesTargets) -> DataFrame:
 def restate_sales(crm: CrmTables, targets: SalesTargets, as_of: str, *,
                   horizon_months: int = settings.RESTATE_MONTHS,
                   refresh: bool = True) -> DataFrame:
-    """Recompute everything after ``as_of`` minus the horizon and republish once.
+    """Recompute everything after ``as_of`` minus the horizon and publish it at once.
 
-    Rows at or before the cutoff (or without ``created_at``) are untouched;
-    rows after it come from the CRM extract for (cutoff, as_of].
+    Rows at or before the cutoff (or without ``created_at``) are untouched, as
+    are their files; rows after it come from the CRM extract for (cutoff, as_of].
     """
     cutoff = restatement_cutoff(as_of, horizon_months)
     fresh = order_sales(crm, int(cutoff.timestamp()) + 1, as_of, sort=False)
-    targets.sales.replace_where(F.col("created_at") > ts_lit(cutoff), fresh)
+    targets.sales.replace_after(cutoff, fresh)
     if refresh:
         refresh_rollups(targets)
     return targets.sales.read()
@@ -184,7 +183,7 @@ def incremental_rollups(targets: SalesTargets, cutoff: str | datetime) -> DataFr
     cutoff_day = utc_date(cutoff_ts)
     first = year_start(cutoff_day)
     first_second = F.timestamp_seconds(F.unix_date(first).cast("bigint") * 86_400)
-    facts = targets.sales.read().where(F.col("created_at") >= first_second)
+    facts = targets.sales.between(first_second, None)
     fresh = R.all_rollups(facts)
     starts = {"day": cutoff_day, "month": F.trunc(cutoff_day, "month"), "year": first}
     tables = {"day": targets.by_day, "month": targets.by_month, "year": targets.by_year}
@@ -200,16 +199,38 @@ def incremental_rollups(targets: SalesTargets, cutoff: str | datetime) -> DataFr
 def upsert_order_sales(targets: SalesTargets, updates: DataFrame) -> DataFrame:
     """Merge fresh rows by order number: every update row, plus prior rows no update names.
 
-    Changed in place by key: prior rows are located by an anti-join on
-    ``order_number`` and only the month partitions holding a replaced or new
-    row are rewritten, so a rerun with the same updates leaves the table
-    unchanged.
+    Only months that hold a replaced row are written anew, and a rerun with
+    the same updates leaves the table unchanged.
     """
     updates = updates.select(*schemas.ORDER_SALES.fieldNames()).checkpoint()
     targets.sales.replace_keys(updates.select("order_number").distinct(), updates)
     return targets.sales.read()
 
 
+def apply_order_changes(crm: CrmTables, changes: DataFrame, targets: SalesTargets, since: str, as_of: str, *,
+                        seed: str = settings.SALES_SEED) -> DataFrame:
+    """Bring orders created or edited after ``since`` and up to ``as_of`` into the table, whatever their age.
+
+    ``changes`` is the CRM's log of edits.  An order number is touched if one
+    of its orders was created or edited in that time.  Touched numbers are
+    computed anew from all their orders since ``seed``, and go if none is
+    left; all others keep their rows.  The rollups follow, and a rerun changes
+    nothing.
+    """
+    start, end = ts_lit(since), ts_lit(as_of)
+    edited = (changes.where((F.col("changed_at") > start) & (F.col("changed_at") <= end))
+              .select(F.col("order_id").alias("id")).distinct())
+    created = crm.crm_orders.where((F.col("created_at") > start) & (F.col("created_at") <= end))
+    numbers = (crm.crm_orders.join(edited, "id", "left_semi").select("order_number")
+               .union(created.select("order_number")).distinct().checkpoint())
+    # The rest of the computation reads the touched orders alone.
+    orders = crm.crm_orders.join(numbers, "order_number", "left_semi").select(*crm.crm_orders.columns)
+    fresh = order_sales(replace(crm, crm_orders=orders), first_load_start(seed), as_of, sort=False)
+    targets.sales.replace_keys(numbers, fresh)
+    refresh_rollups(targets)
+    return targets.sales.read()
+
+
 def first_load_start(seed: str = settings.SALES_SEED) -> int:
     """Epoch second an empty table starts loading from: the seed plus one second."""
     return int(parse_utc(seed).timestamp()) + 1

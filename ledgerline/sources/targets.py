@@ -30,15 +30,33 @@ _SUCCESS = "_SUCCESS"
 _LIVE = "_live"
 
 
+def prepared(df: DataFrame, schema: T.StructType, partitions: dict[str, tuple[str, Callable]]) -> DataFrame:
+    """The columns of ``schema`` in their types, with the partition columns."""
+    df = df.select(*[df[f.name].cast(f.dataType).alias(f.name) for f in schema.fields])
+    return df.select("*", *(of(F.col(source)).cast("string").alias(name) for name, (source, of) in partitions.items()))
+
+
+def within(stored: DataFrame, partitions: dict[str, tuple[str, Callable]], low: Column | None,
+           high: Column | None) -> DataFrame:
+    """Rows whose partitioned column lies within the bounds, filtered by partition as well."""
+    for name, (source, of) in partitions.items():
+        if low is not None:
+            stored = stored.where((F.col(name) >= of(low).cast("string")) & (F.col(source) >= low))
+        if high is not None:
+            stored = stored.where((F.col(name) <= of(high).cast("string")) & (F.col(source) <= high))
+    return stored
+
+
 class SnapshotTable:
     """A reporting table stored as versioned Parquet snapshots.
 
-    ``partitions`` maps a partition column name to a function building it from
-    the table's columns.
+    ``partitions`` maps the name of a partition column to the column it is made
+    from and the function that makes it.  The function must keep order: a later
+    date never gets an earlier partition text.
     """
 
     def __init__(self, spark: SparkSession, path: str, schema: T.StructType,
-                 partitions: dict[str, Callable[[], Column]] | None = None):
+                 partitions: dict[str, tuple[str, Callable[[Column], Column]]] | None = None):
         self.spark = spark
         self.path = path.rstrip("/")
         self.schema = schema
@@ -79,17 +97,24 @@ class SnapshotTable:
     def exists(self) -> bool:
         return bool(self.versions())
 
-    def read(self) -> DataFrame:
-        """The newest committed snapshot, or an empty table if there is none."""
-        return self._read_stored().select(*[f.name for f in self.schema.fields])
+    def read(self, version: int | None = None) -> DataFrame:
+        """The newest committed snapshot or the given one; an empty table if there is none."""
+        return self._read_stored(version).select(*[f.name for f in self.schema.fields])
+
+    def between(self, low: Column | None, high: Column | None) -> DataFrame:
+        """The rows whose dated column lies within the bounds, both inclusive; null bounds are open.
+
+        The scan opens only the partitions that can hold such rows.
+        """
+        return within(self._read_stored(), self.partitions, low, high).select(*self.schema.fieldNames())
 
     def _stored_schema(self) -> T.StructType:
         return T.StructType(self.schema.fields + [T.StructField(_LIVE, T.BooleanType())] + [
             T.StructField(name, T.StringType()) for name in self.partitions])
 
-    def _read_stored(self) -> DataFrame:
-        """The newest snapshot with its partition columns, without placeholders."""
-        versions = self.versions()
+    def _read_stored(self, version: int | None = None) -> DataFrame:
+        """A snapshot, by default the newest, with its partition columns and without placeholders."""
+        versions = self.versions() if version is None else [version]
         if not versions:
             return self.spark.createDataFrame([], self._stored_schema()).drop(_LIVE)
         stored = self.spark.read.schema(self._stored_schema()).parquet(self._version_path(versions[-1]))
@@ -97,10 +122,7 @@ class SnapshotTable:
 
     # -- writing ---------------------------------------------------------------
     def _prepared(self, df: DataFrame) -> DataFrame:
-        df = df.select(*[df[f.name].cast(f.dataType).alias(f.name) for f in self.schema.fields])
-        for name, build in self.partitions.items():
-            df = df.withColumn(name, build().cast("string"))
-        return df
+        return prepared(df, self.schema, self.partitions)
 
     def _write(self, df: DataFrame, path: str, mode: str) -> None:
         writer = self._prepared(df).write.mode(mode)
@@ -195,12 +217,3 @@ class SnapshotTable:
         touched = self._partition_values(located, fresh)
         if touched:
             self._rewrite(touched, stored.join(keys, key_cols, "left_anti"), fresh)
-
-    def replace_where(self, condition: Column, rows: DataFrame) -> int:
-        """New snapshot: current rows not matching ``condition`` plus ``rows``.
-
-        Rows where the condition is null are kept.  The whole replacement is one
-        job and becomes visible at its commit.
-        """
-        kept = self.read().where(~condition | condition.isNull())
-        return self.overwrite(kept.unionByName(rows.select(*kept.columns)))

@@ -13,7 +13,7 @@ from ledgerline.operators import ads as A
 from ledgerline.operators import sales as S
 from ledgerline.operators.backlog import backlog_ranges
 from ledgerline.plans import calls_sync, order_sales_sync as sync
-from ledgerline.sources.tables import read_crm
+from ledgerline.sources.tables import read_crm, read_table
 from tests.helpers import assert_same_rows, rows_of
 
 AS_OF = "2020-03-10 12:00:00"
@@ -149,6 +149,32 @@ def test_upsert_is_idempotent(spark, crm, workdir):
     assert set(numbers) == prior_numbers | update_numbers
 
 
+def test_order_changes_of_any_age_replace_touched_numbers_only(spark, sf0001, workdir):
+    crm, since, as_of = read_crm(spark, sf0001), "2020-06-01 00:00:00", "2020-07-01 12:00:00"
+    changes = read_table(spark, sf0001, "order_changes")
+    targets = sync.SalesTargets.at(spark, workdir)
+    # Every stored sum is made one too high, to tell rows computed anew from those left alone.
+    prior = S.order_sales(crm, sync.first_load_start(), since, sort=False).withColumn(
+        "order_sum", (F.col("order_sum") + 1).cast("decimal(18,2)"))
+    targets.sales.overwrite(prior)
+    before = {r.order_number: r for r in targets.sales.read().collect()}
+
+    low, high = _ts(since), _ts(as_of)
+    orders = crm.crm_orders.select("id", "order_number", "created_at").collect()
+    edited = {r.order_id for r in changes.collect() if low < r.changed_at <= high}
+    touched = {o.order_number for o in orders if o.id in edited or (o.created_at and low < o.created_at <= high)}
+    want = {r.order_number: r for r in S.order_sales(crm, sync.first_load_start(), as_of, sort=False).collect()
+            if r.order_number in touched}
+    old = [n for n in want if want[n].created_at < _ts("2020-01-01 00:00:00")]
+    assert old and len(touched) < len(before)
+    want |= {number: row for number, row in before.items() if number not in touched}
+
+    for _ in range(2):
+        found = sync.apply_order_changes(crm, changes, targets, since, as_of).collect()
+        assert len(found) == len(want) and {r.order_number: r for r in found} == want
+    assert targets.by_year.read().agg(F.sum("order_count")).first()[0] == len(want)
+
+
 def test_delete_after_keeps_rows_at_cutoff(spark, workdir):
     targets = sync.SalesTargets.at(spark, workdir)
     rows = [("a", _ts("2020-01-01 12:00:00")), ("b", _ts("2020-01-01 12:00:01")), ("c", None)]

@@ -15,7 +15,7 @@ SCHEMA = T.StructType([T.StructField("id", T.LongType()), T.StructField("day", T
 
 
 def _table(spark, folder):
-    return SnapshotTable(spark, f"{folder}/t", SCHEMA, {"month": lambda: F.date_format("day", "yyyy-MM")})
+    return SnapshotTable(spark, f"{folder}/t", SCHEMA, {"month": ("day", lambda day: F.date_format(day, "yyyy-MM"))})
 
 
 def _rows(spark, *rows):
