@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerline.llm import sketch_kernels
 from ledgerline.llm.graphs import components
+from ledgerline.operators.lookups import broadcast_if_small
 
 #: Registers per document, read as BANDS slices of BAND_REGISTERS.  Two sets of
 #: similarity 0.85 share no slice with a probability of about 1 in 100,000.
@@ -14,8 +15,6 @@ BANDS, BAND_REGISTERS = 20, 5
 REGISTERS = BANDS * BAND_REGISTERS
 #: Buckets up to this size compare all their members at once; larger ones first compare with their hub.
 SMALL_BUCKET = 32
-#: Members on either side of one comparison of register tables.
-SIDE = 1000
 #: A pair is dropped before the exact test only if its registers make the
 #: threshold less likely than the best estimate by this log-likelihood (about 4.5 sigma).
 SLACK = 10.0
@@ -34,12 +33,13 @@ def near_duplicates(docs: DataFrame, percent: int = 85) -> DataFrame:
     without doc_id gets no component and is kept.
 
     Documents with equal sets are merged by a fingerprint of the whole set and
-    take part once.  The others meet in buckets of equal register slices, and
-    every pair of a bucket is compared unless links found before already put
-    both in one group: members of a large bucket are first compared with the
-    hub, the member that meets most others, and then across the groups that
-    are left.  Pairs are first judged by their registers and then confirmed
-    on the whole sets.
+    take part once.  The others meet in buckets of equal register slices.  All
+    pairs of a small bucket are compared; members of a large one are compared
+    with its hub, the member that meets most others.  Where that leaves a large
+    bucket in several groups, its documents are compared across groups with
+    those that share one of their rarest shingles, which no linked pair can
+    lack.  Pairs are first judged by their registers and then confirmed on the
+    whole sets.
     """
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
     sketches = docs.mapInArrow(
@@ -84,44 +84,41 @@ def _links(distinct: DataFrame, docs: DataFrame, percent: int) -> DataFrame:
              .select(F.col("id").alias("a"), "b")
              .union(to_hub.select(F.least("id", "hub"), F.greatest("id", "hub"))).distinct())
     links = _confirmed(pairs, distinct, docs, percent).checkpoint()
-    # The likeliest pairs of two groups come first, as one link makes all others between them needless.
-    for every in (False, True):
-        if large.isEmpty():
-            return links
-        groups = components(links).withColumnRenamed("node", "id")
-        large = (large.select("id", "band", "key").join(groups, "id", "left")
-                 .select("id", "band", "key", F.coalesce("component", "id").alias("home")))
-        large = large.join(_undecided(large), "key").checkpoint()
-        pairs = _across_groups(large, distinct, percent, every).distinct()
-        links = links.union(_confirmed(pairs, distinct, docs, percent)).checkpoint()
-    return links
-
-
-def _across_groups(buckets: DataFrame, distinct: DataFrame, percent: int, every: bool) -> DataFrame:
-    """The pairs (a, b) of documents of different groups in a bucket whose registers allow the threshold.
-
-    Without ``every``, a document is paired only with the likeliest of each
-    group at a time.  Documents outside a bucket's largest group meet all its
-    members, in tables of about SIDE by SIDE that are dealt out one by one.
+    if large.isEmpty():
+        return links
+    groups = components(links).withColumnRenamed("node", "id")
+    large = large.select("id", "key").join(groups, "id", "left").select(
+        "id", "key", F.coalesce("component", "id").alias("home"))
+    apart = large.join(_undecided(large), "key").select("id", "home").distinct().checkpoint()
+    return links.union(_confirmed(_sharing_rare_shingles(apart, docs, percent), distinct, docs, percent))
+
+
+def _sharing_rare_shingles(members: DataFrame, docs: DataFrame, percent: int) -> DataFrame:
+    """Pairs (a, b) of members (id, home) of different homes that may reach the similarity.
+
+    In one order of all shingles, rare ones first, two similar sets share an
+    early one, and the shingles that follow it bound what else they share.
+    Shingles that a whole family has come late, so its members seldom meet
+    over them.
     """
-    groups = buckets.groupBy("key", "home").agg(F.count(F.lit(1)).alias("n"))
-    sides = groups.groupBy("key").agg(
-        F.max_by("home", F.struct("n", "home")).alias("main"),
-        F.ceil((F.sum("n") - F.max("n")) / SIDE).alias("rows"), F.ceil(F.sum("n") / SIDE).alias("columns"))
-    placed = (buckets.drop("members").join(sides, "key")
-              .join(distinct.select("id", "registers"), "id"))
-
-    def side(members, own, other):
-        """Members in their own share of the bucket, once for each share of the other side."""
-        # New names for the columns, as both sides come from the same table.
-        return members.select(*(F.col(c).alias(c) for c in ("key", "band", "id", "home", "registers")),
-                              F.pmod(F.xxhash64("id"), F.col(own)).alias(own),
-                              F.explode(F.sequence(F.lit(0).cast("long"), F.col(other) - 1)).alias(other))
-
-    table = ["key", "rows", "columns"]
-    return (side(placed.where("home != main"), "rows", "columns").groupBy(*table)
-            .cogroup(side(placed, "columns", "rows").groupBy(*table))
-            .applyInArrow(sketch_kernels.pairs_across(BANDS, percent / 100, SLACK, every), "a long, b long"))
+    counts = sketch_kernels.summed_slots(
+        docs.select("text").mapInArrow(sketch_kernels.slot_batches, "part int, counts binary")
+        .groupBy("part").applyInArrow(sketch_kernels.added_slots, "part int, counts binary").toPandas())
+    texts = docs.join(broadcast_if_small(members.withColumnRenamed("id", "doc_id")), "doc_id")
+    entries = texts.select("doc_id", "home", "text").mapInArrow(
+        sketch_kernels.rarest_batches(counts, percent),
+        "shingle long, id long, home long, size long, place long, first boolean").checkpoint()
+
+    def side(name):
+        return entries.select("shingle", *(F.col(c).alias(f"{c}_{name}") for c in ("id", "home", "size", "place", "first")))
+
+    # The shingle itself and at most those after it in the shorter rest.
+    shared = F.least(F.col("size_a") - F.col("place_a"), F.col("size_b") - F.col("place_b"))
+    return (side("a").where("first_a").join(side("b"), "shingle")
+            .where((F.struct("size_a", "id_a") < F.struct("size_b", "id_b")) & (F.col("home_a") != F.col("home_b"))
+                   & (F.col("size_a") * 100 >= F.col("size_b") * percent)
+                   & (shared * (100 + percent) >= (F.col("size_a") + F.col("size_b")) * percent))
+            .select(F.least("id_a", "id_b").alias("a"), F.greatest("id_a", "id_b").alias("b")).distinct())
 
 
 def _undecided(entries: DataFrame) -> DataFrame:
@@ -139,8 +136,8 @@ def _confirmed(pairs: DataFrame, distinct: DataFrame, docs: DataFrame, percent:
     likely = (pairs.join(side("a"), "a").join(side("b"), "b")
               .where(F.least("size_a", "size_b") * 100 >= F.greatest("size_a", "size_b") * percent)
               .mapInArrow(sketch_kernels.plausible_batches(percent / 100, SLACK), "a long, b long").checkpoint())
-    needed = likely.select(F.col("a").alias("doc_id")).union(likely.select("b")).distinct()
-    texts = docs.join(needed, "doc_id", "left_semi")
+    needed = likely.select(F.col("a").alias("doc_id")).union(likely.select("b")).distinct().checkpoint()
+    texts = docs.join(broadcast_if_small(needed), "doc_id", "left_semi")
     return (likely.join(texts.select(F.col("doc_id").alias("a"), F.col("text").alias("text_a")), "a")
             .join(texts.select(F.col("doc_id").alias("b"), F.col("text").alias("text_b")), "b")
             .mapInArrow(sketch_kernels.similar_batches(percent), "a long, b long"))
@@ -149,12 +146,20 @@ def _confirmed(pairs: DataFrame, distinct: DataFrame, docs: DataFrame, percent:
 def drop_near_duplicates(docs: DataFrame, percent: int = 85) -> DataFrame:
     """The rows of ``docs``, unchanged, with one document of each group of near copies.
 
-    Of rows that share a doc_id the one with the smallest text stays; rows
-    without a doc_id all stay.
+    Rows that share a doc_id are judged each by its own text: one of equal rows
+    stays, and different texts are documents of their own.  Rows without a
+    doc_id, and without words, all stay.
     """
-    kept = near_duplicates(docs, percent).where("kept and doc_id is not null").select("doc_id").distinct()
-    order = Window.partitionBy("doc_id").orderBy("text")
-    place = F.row_number().over(order)
-    named = docs.where("doc_id is not null").join(kept, "doc_id", "left_semi").select(*docs.columns)
-    single = named.select(F.struct("*").alias("row"), place.alias("place")).where("place = 1").select("row.*")
-    return single.unionByName(docs.where("doc_id is null"))
+    number = F.xxhash64(F.col("doc_id").cast("long"), F.col("text").cast("string"))
+    repeated = (docs.where("doc_id is not null").groupBy(F.col("doc_id").cast("long").alias("id"))
+                .agg(F.count(F.lit(1)).alias("rows"), F.min(number).alias("first")).where("rows > 1").checkpoint())
+    # Further texts of a doc_id get numbers beyond those of all documents.
+    own = F.when(F.col("first").isNull() | (F.col("first") == F.col("number")), F.col("id")).otherwise(
+        F.col("number").bitwiseAND(F.lit((1 << 62) - 1)) + F.lit(1 << 62))
+    rows = (docs.select(F.struct("*").alias("row"), F.col("doc_id").cast("long").alias("id"), "text", number.alias("number"))
+            .join(broadcast_if_small(repeated.select("id", "first")), "id", "left")
+            .select("row", own.alias("doc_id"), "text", F.col("first").isNotNull().alias("repeated")))
+    dropped = near_duplicates(rows, percent).where("not kept").select("doc_id").distinct().checkpoint()
+    left = rows.join(broadcast_if_small(dropped), "doc_id", "left_anti")
+    return (left.where("not repeated").select("row.*")
+            .union(left.where("repeated").dropDuplicates(["doc_id"]).select("row.*")))

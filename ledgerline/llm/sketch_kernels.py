@@ -25,6 +25,8 @@ BASE, RATE, LIMIT = 1.001, 20.0, 65534
 WORD_BYTES = tk.byte_class([(0x20, 0x20), (0x09, 0x0D)])
 #: Shingles whose hash functions are evaluated together; keeps the work in the CPU cache.
 BLOCK = 1 << 14
+#: Counters of how common shingles are (8 MB in all), and the parts in which they are added up.
+SLOT_BITS, SLOT_PARTS = 20, 16
 #: Shingles of compared texts that a task keeps at hand, give or take the texts of one step.
 MOST_HELD = 1 << 21
 
@@ -140,38 +142,66 @@ def plausible_batches(threshold, slack):
     return run
 
 
-def least_equal(count, threshold, slack):
-    """The fewest equal registers of ``count`` with which a similarity of ``threshold`` is not given up."""
-    share = np.clip(np.arange(count + 1) / count, 1e-12, 1 - 1e-12)
-    top = min(threshold, 1 - 1e-12)
-    against = count * (share * np.log(share / top) + (1 - share) * np.log((1 - share) / (1 - top)))
-    return int(np.argmax((against <= slack) | (share >= top)))
+def slot_of(hashes):
+    """The counter of each shingle."""
+    return (tk.mix(hashes) >> np.uint64(64 - SLOT_BITS)).astype(np.int64)
 
 
-def pairs_across(bands, threshold, slack, every):
-    """Cogrouped Arrow function: two sides of a bucket -> pairs (a, b) of different homes that may be similar.
+def slot_batches(batches):
+    """mapInArrow function: text -> how often the shingles of the task's texts fall into each counter, in parts."""
+    counts = np.zeros(1 << SLOT_BITS, np.int64)
+    for batch in batches:
+        for lo in range(0, batch.num_rows, 500):
+            hashes = np.concatenate(list(shingle_sets(batch.column("text").slice(lo, 500))))
+            np.add.at(counts, slot_of(hashes), 1)
+    parts = counts.reshape(SLOT_PARTS, -1)
+    if counts.any():
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(range(SLOT_PARTS), pa.int32()), pa.array([part.tobytes() for part in parts], pa.binary())],
+            names=["part", "counts"])
 
-    A pair that meets in several bands counts only in the first of them.
-    Without ``every``, each document of the left side gets only the one with
-    most equal registers of each home.
+
+def added_slots(rows):
+    """Grouped Arrow function: the same part of the counters from many tasks -> their sum."""
+    total = sum(np.frombuffer(part.as_py(), np.int64) for part in rows.column("counts"))
+    return pa.table({"part": rows.column("part").slice(0, 1), "counts": pa.array([total.tobytes()], pa.binary())})
+
+
+def summed_slots(parts):
+    """All counters from a pandas table of their parts."""
+    counts = np.zeros((SLOT_PARTS, (1 << SLOT_BITS) // SLOT_PARTS), np.int64)
+    for part, values in zip(parts["part"], parts["counts"]):
+        counts[part] = np.frombuffer(values, np.int64)
+    return counts.ravel()
+
+
+def rarest_batches(counts, percent):
+    """mapInArrow function: doc_id, home, text -> the rarest shingles, enough to meet every similar document.
+
+    ``place`` counts a document's shingles from the rarest, 0.  With n
+    shingles, the first n - ceil(percent n) + 1 meet every similar set, and
+    fewer, marked ``first``, every similar set that is no smaller.
     """
-    def run(left, right):
-        found = [np.empty((2, 0), np.int64)]
-        if left.num_rows and right.num_rows:
-            ids, homes = right.column("id").to_numpy(), right.column("home").to_numpy()
-            table = np.frombuffer(b"".join(right.column("registers").to_pylist()), "<u2").reshape(len(ids), -1)
-            least, band = least_equal(table.shape[1], threshold, slack), left.column("band")[0].as_py()
-            for a, home, own in zip(*(left.column(c).to_pylist() for c in ("id", "home", "registers"))):
-                same = table == np.frombuffer(own, "<u2")
-                equal = np.count_nonzero(same, axis=1)
-                at = np.flatnonzero((equal >= least) & (homes != home))
-                at = at[same[at].reshape(len(at), bands, -1).all(axis=2).argmax(axis=1) == band] if len(at) else at
-                if not every:
-                    at = at[np.argsort(-equal[at], kind="stable")]
-                    at = at[np.unique(homes[at], return_index=True)[1]]
-                found.append(np.stack([np.minimum(ids[at], a), np.maximum(ids[at], a)]))
-        a, b = np.concatenate(found, axis=1)
-        return pa.table({"a": a, "b": b})
+    def run(batches):
+        for batch in batches:
+            for lo in range(0, batch.num_rows, 500):
+                part = batch.slice(lo, 500)
+                found, sizes, lengths = [np.empty(0, np.uint64)], [], []
+                for values in shingle_sets(part.column("text")):
+                    length = len(values) - -(-percent * len(values) // 100) + 1 if len(values) else 0
+                    order = np.lexsort((values, counts[slot_of(values)]))[:length]
+                    found.append(values[order])
+                    sizes.append(len(values))
+                    lengths.append(length)
+                rows = np.repeat(np.arange(len(sizes)), lengths)
+                size = np.array(sizes, np.int64)[rows]
+                place = np.arange(len(rows)) - np.repeat(np.cumsum(lengths) - lengths, lengths)
+                least = -(-2 * percent * size // (100 + percent))
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(tk.as_long(np.concatenate(found))), part.column("doc_id").take(pa.array(rows)),
+                     part.column("home").take(pa.array(rows)), pa.array(size), pa.array(place.astype(np.int64)),
+                     pa.array(place <= size - least)],
+                    names=["shingle", "id", "home", "size", "place", "first"])
     return run
 
 

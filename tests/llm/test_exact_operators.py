@@ -213,3 +213,12 @@ def test_empty_tables(spark):
     none = spark.createDataFrame([], SCHEMA)
     for result in (near_duplicates(none), repeated_passages(none), judge_documents(none), find_secrets(none)):
         assert result.collect() == []
+
+
+def test_different_texts_of_one_document_stay(spark):
+    """Made-up rows: a null, a copy and other texts under one doc_id."""
+    text, other = "one two three four five six seven", "a text of its own that no other row has"
+    made = [(1, text, "x"), (1, None, "x"), (1, other, "x"), (1, text, "x"), (2, text, "y"), (2, None, "y"), (3, other, "z")]
+    left = drop_near_duplicates(spark.createDataFrame(made, "doc_id long, text string, row string")).collect()
+    assert sorted(r.text for r in left if r.text) == sorted([text, other])
+    assert sorted(r.doc_id for r in left if r.text is None) == [1, 2] and left[0].row in "xyz"
