@@ -18,7 +18,7 @@ from ledgerline.llm.packing import pack
 from ledgerline.llm.quality_rules import judge_documents
 from ledgerline.llm.repeated_passages import repeated_passages
 from ledgerline.llm.secret_scan import KINDS, find_secrets
-from ledgerline.llm.toxicity import score_toxicity
+from ledgerline.llm.toxicity import labelled_texts, score_toxicity
 from ledgerline.llm.whitening import whiten
 
 
@@ -95,9 +95,8 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
 def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     """The toxicity of every document, learned from the labels of four folds out of five."""
     docs, labels = _table(spark, folder, "documents"), _table(spark, folder, "labels")
-    labelled = (docs.where(~_held_out(5, 0)).select("doc_id", "text")
-                .join(labels.where(~_held_out(5, 0)).select("doc_id", F.col("toxic").alias("label")), "doc_id"))
-    found = score_toxicity(docs, labelled)
+    labels = labels.where(~_held_out(5, 0)).select("doc_id", F.col("toxic").alias("label"))
+    found = score_toxicity(docs, labelled_texts(docs, labels))
     return found.select("doc_id", _held_out(5, 0).alias("held_out"), "score",
                         (F.col("score") >= 0.5).cast("int").alias("predicted"))
 

@@ -25,6 +25,18 @@ def train_toxicity(labelled: DataFrame) -> dict | None:
     return toxicity_kernels.train(sample.column("text"), labels) if len(set(labels.tolist())) == 2 else None
 
 
+def labelled_texts(docs: DataFrame, labels: DataFrame, per_label: int = TEXTS_PER_LABEL) -> DataFrame:
+    """(text, label) of up to ``per_label`` documents for each label, from ``labels`` (doc_id, label).
+
+    The documents are chosen by their labels alone, so only the chosen texts move.
+    """
+    def chosen(label):
+        return (labels.where(F.col("label") == label).select("doc_id", "label")
+                .orderBy(F.xxhash64("doc_id"), "doc_id").limit(per_label))
+
+    return docs.select("doc_id", "text").join(F.broadcast(chosen(0).union(chosen(1))), "doc_id").select("text", "label")
+
+
 def score_toxicity(docs: DataFrame, labelled: DataFrame) -> DataFrame:
     """doc_id and ``score``, the probability that the text is toxic, for every row of ``docs``.
 
