@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerline.llm import html_kernels
-from ledgerline.operators.lookups import broadcast_if_small
+from ledgerline.operators.lookups import BROADCAST_ROW_LIMIT
 
-#: A branch is judged if it occurs in this many different pages of a site, and in this share of them.
-LEAST_PAGES, LEAST_SHARE = 8, 0.1
+#: A branch is judged if it occurs in this many different pages of a site.
+LEAST_PAGES = 8
 #: Weight of the text against the layout in a branch's importance, and the least importance kept.
 CONTENT_WEIGHT, LEAST_IMPORTANCE = 0.9, 0.3
 
@@ -23,22 +23,18 @@ def _diversity(nodes: DataFrame, value: str) -> DataFrame:
 
 
 def unimportant_branches(pages: DataFrame) -> DataFrame:
-    """(host, noise): for each site the style paths whose text and layout hardly differ between its pages.
+    """(host, path): for each site the style paths whose text and layout hardly differ between its pages.
 
     The pages of a host are merged into one tree by the tags and classes on
-    the way to each block.  Copies of a page count once.  As a branch must
-    occur in a tenth of the pages, their number per host is bounded.
+    the way to each block.  Copies of a page count once.
     """
     nodes = (pages.where("host != ''").select("host", "html").mapInArrow(
         html_kernels.node_batches, "host string, path string, page long, content long, shape long")
         .groupBy("host", "path", "page").agg(F.first("content").alias("content"), F.first("shape").alias("shape"))
         .checkpoint())
-    sites = nodes.groupBy("host").agg(F.approx_count_distinct("page").alias("site_pages"))
     both = _diversity(nodes, "content").join(_diversity(nodes, "shape").drop("pages"), ["host", "path"])
     importance = CONTENT_WEIGHT * F.col("content") + (1 - CONTENT_WEIGHT) * F.col("shape")
-    return (both.where((F.col("pages") >= LEAST_PAGES) & (importance < LEAST_IMPORTANCE)).join(sites, "host")
-            .where(F.col("pages") >= LEAST_SHARE * F.col("site_pages"))
-            .groupBy("host").agg(F.collect_list("path").alias("noise")))
+    return both.where((F.col("pages") >= LEAST_PAGES) & (importance < LEAST_IMPORTANCE)).select("host", "path")
 
 
 def extract_text(pages: DataFrame) -> DataFrame:
@@ -48,13 +44,18 @@ def extract_text(pages: DataFrame) -> DataFrame:
     footers, sidebars, notices, adverts, forms, scripts, comments) are left
     out, as are the branches that the site's style tree shows to be the same
     on its pages.  If the rest has an article or main element, only that
-    counts.  White space inside a block becomes one space and blocks are
+    counts.  The first article of a page is read whatever its classes or those
+    around it say, and a page that would have no text at all is read with its
+    forms.  White space inside a block becomes one space and blocks are
     joined by newlines.  A null page, or one without text, gives an empty text;
     a page without a valid url belongs to no site.
     """
     host = F.regexp_extract(F.lower(F.coalesce("url", F.lit(""))), r"^[a-z][a-z0-9+.-]*://(?:[^/?#@]*@)?([^/:?#]+)", 1)
     pages = pages.select("page_id", "url", F.col("html").cast("string").alias("html"), host.alias("host"))
-    noise = broadcast_if_small(unimportant_branches(pages))
+    branches = unimportant_branches(pages).checkpoint()
+    noise = branches.groupBy("host").agg(F.collect_list("path").alias("noise"))
+    # What is sent to all tasks is the branches, so their number decides, not that of the hosts.
+    noise = F.broadcast(noise) if branches.count() <= BROADCAST_ROW_LIMIT else noise
     return (pages.join(noise, "host", "left").select("page_id", "url", "html", "noise")
             .mapInArrow(html_kernels.text_batches, f"page_id {pages.schema['page_id'].dataType.simpleString()}, "
                         "url string, text string"))

@@ -31,16 +31,27 @@ MARKS = frozenset("""ad ads advert advertisement adverts alert banner breadcrumb
 complementary consent contentinfo cookie cookies disqus footer masthead menu modal nav navbar navigation newsletter
 notice popup promo related search share sharing sidebar social sponsor sponsored subscribe toolbar widget""".split())
 ARTICLE = frozenset(("article", "main"))
+#: Words that make a class tell how a page is laid out, as in has-sidebar, not what an element is.
+STATES = frozenset("enabled disabled has is no not with without".split())
+#: Whether text is read: not at all, not unless the article starts in there, or yes.
+NEVER, UNLESS_ARTICLE, READ = range(3)
 WORD = re.compile(r"[a-z]+")
 
 
+def marked(names):
+    """Whether one of the class, id or role names marks what is not the article."""
+    words = [set(WORD.findall(name)) for name in names]
+    return any(found & MARKS and not found & STATES for found in words)
+
+
 class Page(HTMLParser):
     """Collects (style path, text, inside an article) for every block of readable text."""
 
-    def __init__(self):
+    def __init__(self, with_forms=False):
         super().__init__(convert_charrefs=True)
-        # Open elements: tag, style path, inside an article, readable.
-        self.open, self.blocks, self.text, self.place = [("", "", False, True)], [], [], None
+        # Open elements: tag, style path, inside an article, and whether their text is read.
+        self.open, self.blocks, self.text, self.place = [("", "", False, READ)], [], [], None
+        self.with_forms, self.found = with_forms, False
 
     def flush(self):
         text = " ".join("".join(self.text).split())
@@ -60,10 +71,16 @@ class Page(HTMLParser):
             return
         _, path, article, readable = self.open[-1]
         given = {k: v.lower() for k, v in attrs if v and k in ("class", "id", "role")}
-        words = set(WORD.findall(" ".join(given.values())))
-        if tag in UNREAD or words & MARKS or (not article and (tag == "header" or "header" in words)) or any(
-                k == "hidden" for k, _ in attrs):
-            readable = False
+        names = " ".join(given.values()).split()
+        header = not article and (tag == "header" or any("header" in WORD.findall(name) for name in names))
+        if tag in ARTICLE and not self.found:
+            self.found, readable = readable != NEVER, READ if readable else NEVER
+        elif tag == "form":
+            readable = readable if self.with_forms else min(readable, UNLESS_ARTICLE)
+        elif tag in UNREAD or header or any(k == "hidden" for k, _ in attrs):
+            readable = NEVER
+        elif tag not in ("html", "body") and marked(names):
+            readable = min(readable, UNLESS_ARTICLE)
         style = tag if tag in BLOCKS or tag in UNREAD else ""
         if style and "class" in given:
             style += "." + ".".join(sorted(set(WORD.findall(given["class"]))))
@@ -85,7 +102,7 @@ class Page(HTMLParser):
 
     def handle_data(self, data):
         _, path, article, readable = self.open[-1]
-        if readable:
+        if readable == READ:
             self.text.append(data)
             if self.place is None and not data.isspace():
                 self.place = path, article
@@ -93,10 +110,13 @@ class Page(HTMLParser):
 
 def blocks_of(html):
     """The text blocks of a page, in page order; an unclosed element ends with the page."""
-    page = Page()
-    page.feed(html or "")
-    page.close()
-    page.flush()
+    for with_forms in (False, True):
+        page = Page(with_forms)
+        page.feed(html or "")
+        page.close()
+        page.flush()
+        if page.blocks or "<form" not in (html or "").lower():
+            break
     return page.blocks
 
 

@@ -89,6 +89,34 @@ def test_main_text_of_pages(spark):
     assert [found[10 + i] for i in range(12)] == [f"Story number {i}" for i in range(12)]
 
 
+def test_classes_that_describe_the_page_do_not_hide_it(spark):
+    made = ["<body class='has-sidebar'><p>Text</p><div class=sidebar>Side</div>", "<body class='post search-enabled'><p>Text",
+            "<article class='related-post'><p>Text</p></article><article class='comment'>Nice</article>",
+            "<form id=page><nav>Menu</nav><article>Text</article><p>Field</form>", "<form><p>Text</p><button>Go</button></form>",
+            "<div class='widget'><main>Text</main></div>", "<nav><article>Menu</article></nav><p>Text", "x<p>y" * 3000]
+    rows = [(i, None, html) for i, html in enumerate(made)] + [(0, None, made[0])]
+    frame = spark.createDataFrame(rows, "page_id long, url string, html string")
+    found = sorted((r.page_id, r.text) for r in extract_text(frame).collect())
+    assert [text for _, text in found[:8]] == ["Text"] * 8 and found[8][1].count("y") == 3000
+    assert extract_text(frame.limit(0)).collect() == []
+
+
+def test_notice_on_few_pages_of_a_large_site_goes(spark):
+    notice = "<section class=box>Sale ends soon</section>"
+    made = [(i, "http://c.example/x", f"<div>Story number {i}</div>{notice if i % 20 == 0 else ''}") for i in range(400)]
+    found = extract_text(spark.createDataFrame(made, "page_id long, url string, html string")).collect()
+    assert all(r.text == f"Story number {r.page_id}" for r in found)
+
+
+def test_unreadable_calls_stay_in_the_chat(spark):
+    # An invented chat whose first call list is cut off.
+    made = [(1, 0, "assistant", None, '[{"id": "a", "na', None), (1, 1, "assistant", "fine", "[]", None)]
+    row = format_tool_chats(spark.createDataFrame(
+        made, "conv_id long, turn long, role string, text string, tool_calls string, tool_call_id string"), {}).first()
+    assert (row.n_unreadable, row.n_calls) == (1, 0)
+    assert '[{\\"id\\": \\"a\\", \\"na' in row.chat and "fine" in row.chat
+
+
 def test_tool_chats(spark):
     # An invented chat: the call b uses the result of a, whose message comes late.
     schemas = {"find": {"type": "object", "required": ["q"], "properties": {"q": {"type": "string"}}}}
