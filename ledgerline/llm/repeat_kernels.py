@@ -1,4 +1,4 @@
-"""Names of byte strings at growing lengths, computed inside Spark tasks."""
+"""Names of byte strings at chosen anchors, computed inside Spark tasks."""
 
 from __future__ import annotations
 
@@ -15,7 +15,10 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 #: Length of a repeat, and of the strings that are named first.
 LENGTH, SHORT = 100, 32
-HALF = LENGTH // 2
+#: Strings of one piece of an undecided run, a bit of a long each.
+PIECE = 63
+#: Runs that a task holds to find equal ones before they are shuffled.
+HELD_RUNS = 1 << 20
 #: String starts handled at once; small enough for the CPU cache.
 BLOCK_BITS = 17
 
@@ -76,38 +79,48 @@ def _blocks(size):
 def anchor_batches(batches):
     """doc, body, text -> (anchor, whole, doc, body, start, many, done), a row per run of strings.
 
-    Runs that equal an earlier one of the same batch are marked ``done``: all
-    their bytes are repeats.  So a passage that fills the input leaves each
-    batch once.
+    Runs that equal an earlier one held by the same task are ``done``: all
+    their bytes are repeats, and neighbours among them leave as one row.
     """
-    names = Names()
+    names, held, count, row = Names(), [], 0, 0
     for batch in batches:
-        text = batch.column("text")
+        text, doc, body = (batch.column(c) for c in ("text", "doc", "body"))
         for top, end in tk.row_blocks(text):
             data, offsets = tk.column_bytes(text.slice(top, end - top))
-            found = []
-            for row in np.flatnonzero(np.diff(offsets) >= LENGTH).tolist():
-                body = data[offsets[row]:offsets[row + 1]]
-                for lo, hi in _blocks(len(body)):
-                    anchor, whole, first, many = _anchors(names, body[lo:hi])
-                    found.append((anchor, whole, np.full(len(first), top + row), first + lo, many))
-            if not found:
-                continue
-            anchor, whole, row, start, many = map(np.concatenate, zip(*found))
-            doc = batch.column("doc").to_numpy()[row]
-            body = batch.column("body").to_numpy()[row]
-            order = np.lexsort((start, doc, whole))
-            same = whole[order][1:] == whole[order][:-1]
-            heads = np.concatenate(([0], np.flatnonzero(~same) + 1))
-            head = order[np.repeat(heads, np.diff(np.concatenate((heads, [len(order)]))))]
-            done = np.zeros(len(order), dtype=bool)
-            done[order] = (doc[order] != doc[head]) | (start[order] != start[head])
-            # What is done needs no partner: spread it by its own place.
-            anchor = np.where(done, tk.mix(start.astype(np.uint64) + body.view(np.uint64)), anchor)
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(tk.as_long(anchor)), pa.array(tk.as_long(whole)), pa.array(doc), pa.array(body),
-                 pa.array(start), pa.array(many.astype(np.int32)), pa.array(done)],
-                names=["anchor", "whole", "doc", "body", "start", "many", "done"])
+            for i in np.flatnonzero(np.diff(offsets) >= LENGTH).tolist():
+                row += 1
+                whose = np.array([row, doc[top + i].as_py(), body[top + i].as_py()])
+                size = int(offsets[i + 1] - offsets[i])
+                for lo, hi in _blocks(size):
+                    anchor, whole, first, many = _anchors(names, data[offsets[i] + lo:offsets[i] + hi])
+                    held.append((anchor, whole, np.repeat(whose[:, None], len(first), axis=1), first + lo, many))
+                    count += len(first)
+                    if count >= HELD_RUNS:
+                        yield _first_runs(held)
+                        held, count = [], 0
+    if held:
+        yield _first_runs(held)
+
+
+def _first_runs(held):
+    """A record batch of the given runs; those that equal an earlier one are merged and ``done``."""
+    anchor, whole, start, many = (np.concatenate([h[i] for h in held]) for i in (0, 1, 3, 4))
+    row, doc, body = np.concatenate([h[2] for h in held], axis=1)
+    order = np.lexsort((start, doc, whole))
+    heads = np.flatnonzero(np.concatenate(([True], whole[order][1:] != whole[order][:-1])))
+    head = order[np.repeat(heads, np.diff(np.concatenate((heads, [len(order)]))))]
+    done = np.zeros(len(order), dtype=bool)
+    done[order] = (doc[order] != doc[head]) | (start[order] != start[head])
+    joined = done[1:] & done[:-1] & (row[1:] == row[:-1])
+    first = np.flatnonzero(np.concatenate(([True], ~joined)))
+    many = np.add.reduceat(many, first)
+    anchor, whole, doc, body, start, done = (c[first] for c in (anchor, whole, doc, body, start, done))
+    # What is done needs no partner: spread it by its own place.
+    anchor = np.where(done, tk.mix(start.astype(np.uint64) + body.view(np.uint64)), anchor)
+    return pa.RecordBatch.from_arrays(
+        [pa.array(tk.as_long(anchor)), pa.array(tk.as_long(np.where(done, np.uint64(0), whole))), pa.array(doc),
+         pa.array(body), pa.array(start), pa.array(many.astype(np.int32)), pa.array(done)],
+        names=["anchor", "whole", "doc", "body", "start", "many", "done"])
 
 
 def _covered(starts, many, size):
@@ -119,11 +132,13 @@ def _covered(starts, many, size):
     return np.flatnonzero(inside[1:] & ~inside[:-1]), np.flatnonzero(inside[:-1] & ~inside[1:])
 
 
-def string_batches(batches):
-    """doc, body, text, runs -> (left, right, doc, start, many, done).
+def piece_batches(batches):
+    """doc, body, text, runs -> (group, doc, body, start, many, bytes), a row per piece of an undecided run.
 
-    ``left`` and ``right`` name the halves of one string of LENGTH bytes of an
-    undecided run.  Decided runs are merged and passed on as ``done``.
+    ``bytes`` holds all strings of the piece, at most PIECE of them.  Equal
+    strings meet in one group: that of their anchor, or, where ``anchor`` is
+    null, that of the string itself.  Decided runs are merged and leave
+    without bytes.
     """
     names = Names()
     for batch in batches:
@@ -134,34 +149,43 @@ def string_batches(batches):
             runs = part.column("runs")
             flat, ends = runs.flatten(), np.cumsum(runs.value_lengths().to_numpy())
             start, many, done = (flat.field(i).to_numpy(zero_copy_only=False) for i in range(3))
-            out = []
+            single = flat.field(3).is_null().to_numpy(zero_copy_only=False) & ~done
+            anchor = flat.field(3).fill_null(0).to_numpy()
+            out, strings = [], []
             for row, (lo, hi) in enumerate(zip([0, *ends[:-1].tolist()], ends.tolist())):
                 body = data[offsets[row]:offsets[row + 1]]
-                ready = done[lo:hi]
-                since, to = _covered(start[lo:hi][ready], many[lo:hi][ready], len(body))
-                nothing = np.zeros(len(since), np.uint64)
-                place = tk.mix(since.astype(np.uint64) + np.uint64(part.column("body")[row].as_py() % (1 << 64)))
-                out.append((place, nothing, np.full(len(since), row), since, to - since - LENGTH + 1,
-                            np.ones(len(since), bool)))
-                open_start, open_many = start[lo:hi][~ready], many[lo:hi][~ready]
-                wanted = np.zeros(len(body) + 1, np.int32)
-                np.add.at(wanted, open_start, 1)
-                np.add.at(wanted, open_start + open_many, -1)
-                wanted = np.cumsum(wanted) > 0
-                for at, stop in _blocks(len(body)):
-                    first = np.flatnonzero(wanted[at:stop - LENGTH + 1])
-                    if len(first):
-                        sums = names.sums(body[at:stop])
-                        out.append((tk.mix(names.of(sums, first, first + HALF)),
-                                    tk.mix(names.of(sums, first + HALF, first + LENGTH)),
-                                    np.full(len(first), row), first + at, np.ones(len(first), np.int64),
-                                    np.zeros(len(first), bool)))
-            left, right, row, first, count, ready = map(np.concatenate, zip(*out))
+                own = slice(lo, hi)
+                since, to = _covered(start[own][done[own]], many[own][done[own]], len(body))
+                place = since.astype(np.uint64) + np.uint64(part.column("body")[row].as_py() % (1 << 64))
+                out.append((tk.as_long(tk.mix(place)), np.full(len(since), row), since, to - since - LENGTH + 1))
+                strings += [None] * len(since)
+                open_ = np.flatnonzero(~done[own]) + lo
+                step = np.where(single[open_], 1, PIECE)
+                pieces = -(-many[open_] // step)
+                run, step = np.repeat(open_, pieces), np.repeat(step, pieces)
+                nth = np.arange(len(run)) - np.repeat(np.cumsum(pieces) - pieces, pieces)
+                first, count = start[run] + nth * step, np.minimum(step, many[run] - nth * step)
+                group, raw = anchor[run].copy(), body.tobytes()
+                for i in np.flatnonzero(single[run]).tolist():
+                    sums = names.sums(body[first[i]:first[i] + LENGTH])
+                    group[i] = tk.as_long(tk.mix(sums[-1:]))[0]
+                out.append((group, np.full(len(run), row), first, count))
+                strings += [raw[a:b] for a, b in zip(first.tolist(), (first + count - 1 + LENGTH).tolist())]
+            group, row, first, count = map(np.concatenate, zip(*out))
             yield pa.RecordBatch.from_arrays(
-                [pa.array(tk.as_long(left)), pa.array(tk.as_long(right)),
-                 part.column("doc").take(pa.array(row)), part.column("body").take(pa.array(row)),
-                 pa.array(first.astype(np.int64)), pa.array(count.astype(np.int32)), pa.array(ready)],
-                names=["left", "right", "doc", "body", "start", "many", "done"])
+                [pa.array(group), part.column("doc").take(pa.array(row)), part.column("body").take(pa.array(row)),
+                 pa.array(first.astype(np.int64)), pa.array(count.astype(np.int32)), pa.array(strings, pa.binary())],
+                names=["group", "doc", "body", "start", "many", "bytes"])
+
+
+def _starts(runs):
+    """Starts and numbers of strings of the repeats of one document; ``found`` has a bit for each start of a piece."""
+    start, many, found = (runs.field(i) for i in range(3))
+    whole = found.is_null().to_numpy(zero_copy_only=False)
+    start, many, found = start.to_numpy(), many.to_numpy(), found.fill_null(0).to_numpy()
+    piece, bit = np.nonzero((found[:, None] >> np.arange(PIECE)) & 1)
+    return (np.concatenate((start[whole], start[piece] + bit)),
+            np.concatenate((many[whole], np.ones(len(piece), many.dtype))))
 
 
 def cut_batches(batches):
@@ -176,7 +200,7 @@ def cut_batches(batches):
                 body = data[offsets[row]:offsets[row + 1]]
                 values = runs.values if runs.is_valid else None
                 if values is not None and len(values):
-                    since, to = _covered(values.field(0).to_numpy(), values.field(1).to_numpy(), len(body))
+                    since, to = _covered(*_starts(values), len(body))
                 else:
                     since = to = np.empty(0, np.int64)
                 digest, at = hashlib.sha256(), 0

@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 from ledgerline.llm import repeat_kernels
 
 RUNS = "anchor long, whole long, doc long, body long, start long, many int, done boolean"
-STRINGS = "left long, right long, doc long, body long, start long, many int, done boolean"
+PIECES = "group long, doc long, body long, start long, many int, bytes binary"
+#: Runs of one anchor beyond which its strings are grouped one by one.
+LARGE_GROUP = 100_000
 
 
 def repeated_passages(docs: DataFrame) -> DataFrame:
@@ -21,33 +23,42 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
     n_bytes, n_removed, ``removed`` (maximal runs of removed bytes, end
     exclusive) and kept_sha256, the digest of the remaining bytes.
 
-    Strings are named by rolling hashes and compared once.  Every string of 100 bytes
-    is known by its anchor, the 32-byte string inside it with the least
-    scrambled name, so sorting the anchors decides most positions at once: an
-    anchor that occurs once has no repeats, and where all bytes around equal
-    anchors are equal, all but the first are repeats.  The starts left over are
-    named by the pair of names at offsets 0 and 50 and sorted once more.
+    Every string of 100 bytes is known by its anchor, the 32-byte string inside
+    it with the least scrambled name, so sorting the anchors decides most
+    positions at once: an anchor that occurs once has no repeats, and where all
+    bytes around equal anchors are equal, all but the first are repeats.  The
+    bytes around the anchors left over travel once; only where those of one
+    anchor have met are they taken apart into single strings and compared.
     """
     base = docs.select(
         F.coalesce(F.col("doc_id").cast("long"), F.lit((1 << 63) - 1)).alias("doc"),
         F.xxhash64("text").alias("body"), F.col("text").cast("string").alias("text"))
     runs = base.mapInArrow(repeat_kernels.anchor_batches, RUNS)
-    ranked = Window.partitionBy("anchor").orderBy("whole", "doc", "start")
+    place = F.struct("doc", "start")
     equal = Window.partitionBy("anchor", "whole").orderBy("doc", "start")
-    first = F.first(F.struct("doc", "start")).over(equal)
     group = Window.partitionBy("anchor")
-    runs = (runs.withColumn("place", F.row_number().over(ranked))
-            .withColumn("later", first != F.struct("doc", "start"))
+    small = F.count("*").over(group) <= LARGE_GROUP
+    runs = (runs.withColumn("later", F.first(place).over(equal) != place)
             .withColumn("several", F.min("whole").over(group) != F.max("whole").over(group))
+            .withColumn("anchor", F.when(small & ~F.col("done") & ~F.col("later"), F.col("anchor")))
             .where("done or later or several")
             .groupBy("doc", "body").agg(F.collect_list(F.struct(
-                "start", "many", (F.col("done") | F.col("later")).alias("done"))).alias("runs")))
-    strings = (base.join(runs, ["doc", "body"])
-               .mapInArrow(repeat_kernels.string_batches, STRINGS))
-    named = Window.partitionBy("left", "right").orderBy("doc", "start")
-    repeats = (strings.withColumn("later", F.first(F.struct("doc", "start")).over(named) != F.struct("doc", "start"))
-               .where("done or later").groupBy("doc", "body")
-               .agg(F.collect_list(F.struct("start", "many")).alias("runs")))
+                "start", "many", (F.col("done") | F.col("later")).alias("done"), "anchor")).alias("runs")))
+    pieces = base.join(runs, ["doc", "body"]).mapInArrow(repeat_kernels.piece_batches, PIECES).repartition("group")
+    last = F.when(F.col("bytes").isNull(), 0).otherwise(F.col("many") - 1)
+    string = F.substring("bytes", F.col("nth") + 1, F.lit(repeat_kernels.LENGTH))
+    named = Window.partitionBy("group", "left", "right").orderBy("doc", "at")
+    place = F.struct("doc", "at")
+    found = F.bit_or(F.when(F.col("later"), F.expr("shiftleft(1L, nth)")).otherwise(F.lit(0).cast("long")))
+    repeats = (pieces.withColumn("nth", F.explode(F.sequence(F.lit(0), last)))
+               .select("group", "doc", "body", "start", "many", "nth", F.col("bytes").isNull().alias("done"),
+                       (F.col("start") + F.col("nth")).alias("at"), F.xxhash64(string).alias("left"),
+                       F.xxhash64(F.lit(repeat_kernels.LENGTH), string).alias("right"))
+               .withColumn("later", F.first(place).over(named) != place)
+               .groupBy("group", "doc", "body", "start", "many", "done").agg(found.alias("found"))
+               .where("done or found != 0").groupBy("doc", "body")
+               .agg(F.collect_list(F.struct("start", "many", F.expr("if(done, null, found)").alias("found")))
+                    .alias("runs")))
     return (base.join(repeats, ["doc", "body"], "left")
             .select(F.when(F.col("doc") < (1 << 63) - 1, F.col("doc")).alias("doc_id"), "text", "runs")
             .mapInArrow(repeat_kernels.cut_batches, "doc_id long, n_bytes long, n_removed long, "

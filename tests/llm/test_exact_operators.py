@@ -89,7 +89,9 @@ def test_near_duplicates_inside_a_large_family(spark):
     assert {r.doc_id: r.component_id for r in found} == {i: i - i % 2 for i in range(600)}
 
 
-def test_repeated_passages_match_all_strings(docs, rows):
+@pytest.mark.parametrize("large_group", [0, 100_000])
+def test_repeated_passages_match_all_strings(docs, rows, large_group, monkeypatch):
+    monkeypatch.setattr("ledgerline.llm.repeated_passages.LARGE_GROUP", large_group)
     place = [(float("inf") if i is None else i, (t or "").encode()) for i, t, *_ in rows]
     first = {}
     for i, body in place:
