@@ -43,6 +43,25 @@ RATE, LENGTH_CLASSES, STEPS, MOST_STEPS = 0.01, (32, 48, 96), 10, 200
 
 
 PLACES = "array<struct<start: int, end: int, kind: string, part: int>>"
+#: Places of one text that are handled together, so that time does not grow with the square of their number.
+BLOCK = 256
+
+
+def _let(value: Column, use) -> Column:
+    """``use(value)`` with the value computed once."""
+    return F.transform(F.array(value), use)[0]
+
+
+def _blocks(items: Column) -> Column:
+    """An array in consecutive parts of BLOCK items; one empty part if it has none."""
+    last = F.greatest(F.ceil(F.size(items) / BLOCK).cast("int") - 1, F.lit(0))
+    return F.transform(F.sequence(F.lit(0), last), lambda n: F.slice(items, n * BLOCK + 1, BLOCK))
+
+
+def _reached(blocks: Column, advance) -> Column:
+    """The place reached before each block and after the last; ``advance(place, block)`` is where a block ends."""
+    return F.aggregate(blocks, F.array(F.lit(0)), lambda done, block: F.concat(
+        done, F.array(advance(F.element_at(done, -1), block))))
 
 
 def _places(pattern: str, group: int, least: int, kind: str) -> Column:
@@ -66,8 +85,16 @@ def _places(pattern: str, group: int, least: int, kind: str) -> Column:
                         F.when(end.isNull(), done["found"]).otherwise(F.concat(done["found"], F.array(found)))
                         .cast(PLACES).alias("found"))
 
-    matches = F.aggregate(F.arrays_zip(gaps, sizes, parts), F.struct(F.lit(0).alias("at"), none.alias("found")),
-                          step, lambda done: done["found"])
+    def passed(at, block):
+        return F.aggregate(block, at, lambda n, m: n + m["0"] + F.coalesce(m["1"], F.lit(0)))
+
+    def located(blocks):
+        return F.flatten(F.zip_with(
+            blocks, F.slice(_reached(blocks, passed), 1, F.size(blocks)),
+            lambda block, at: F.aggregate(block, F.struct(at.alias("at"), none.alias("found")), step,
+                                          lambda done: done["found"])))
+
+    matches = _let(F.arrays_zip(gaps, sizes, parts), lambda found: _let(_blocks(found), located))
     return F.when(body.rlike(pattern), F.filter(matches, lambda m: m["part"] >= least)).otherwise(none)
 
 
@@ -87,9 +114,8 @@ def _with(match: Column, **fields: Column) -> Column:
                     *(value.alias(name) for name, value in fields.items()))
 
 
-def _alphabet(match: Column) -> Column:
+def _alphabet(match: Column, token: Column) -> Column:
     """A string with the alphabet of its encoding, null if it has none."""
-    token = F.substring("body", match["start"] + 1, match["part"])
     letters = F.coalesce(*(F.when(token.rlike(pattern), F.lit(letters)) for pattern, letters in ENCODINGS))
     return _with(match, token=token, letters=letters)
 
@@ -145,7 +171,8 @@ def _scanned(docs: DataFrame, keep: Column) -> DataFrame:
     body = docs.select(keep, F.coalesce(F.col("text").cast("string"), F.lit("")).alias("body"))
     base = F.concat(*(_places(p, g, n, kind) for kind, (p, g, n) in KINDS.items()))
     found = body.withColumns({"base": base, "tried": _places(CANDIDATE, 0, LEAST_LENGTH, RANDOM)})
-    coded = F.filter(F.transform("tried", _alphabet), lambda m: m["letters"].isNotNull())
+    tokens = F.regexp_extract_all("body", F.lit(CANDIDATE), F.lit(0))
+    coded = F.filter(F.zip_with("tried", tokens, _alphabet), lambda m: m["letters"].isNotNull())
     found = found.withColumn("tried", coded)
     for stage in (_values, _sums, _scores, _surprise, _combined):
         found = found.withColumn("tried", F.transform("tried", stage))
@@ -186,7 +213,14 @@ def _spans(limits: list[int]) -> Column:
     """Known forms and strings left as random, by start and then kind."""
     steps = F.array(*(F.lit(n) for n in limits))
     left = F.filter("tried", lambda m: _step(m["p"]) < F.get(steps, _length_class(m["part"])))
-    left = F.filter(left, lambda m: ~F.exists("base", lambda b: (b["start"] < m["end"]) & (m["start"] < b["end"])))
+
+    def meet(a, b):
+        return (a["start"] < b["end"]) & (b["start"] < a["end"])
+
+    known = F.transform(_let(F.sort_array("base"), _blocks), lambda block: F.struct(
+        F.array_min(block["start"]).alias("start"), F.array_max(block["end"]).alias("end"), block.alias("places")))
+    left = _let(known, lambda blocks: F.filter(left, lambda m: ~F.exists(
+        blocks, lambda block: meet(m, block) & F.exists(block["places"], lambda b: meet(m, b)))))
     plain = F.transform(left, lambda m: F.struct(*(m[c].alias(c) for c in ("start", "end", "kind", "part"))))
     return _ordered(F.concat("base", plain))
 
@@ -219,12 +253,27 @@ def mask_secrets(docs: DataFrame, mark: str = "[secret]") -> DataFrame:
     """
     limits = clearing_steps(_scanned(docs, F.lit(0).alias("row")).select("tried"))
     scanned = _scanned(docs, F.struct("*").alias("row")).select("row", "body", _spans(limits).alias("spans"))
-    start = F.array(F.struct(F.lit(0).alias("at"), F.lit("").alias("text")))
-    masked = F.aggregate("spans", start[0], lambda a, m: F.when(m["start"] >= a["at"], F.struct(
-        m["end"].alias("at"),
-        F.concat(a["text"], F.substring(F.col("body"), a["at"] + 1, m["start"] - a["at"]), F.lit(mark)).alias("text")))
-        .otherwise(F.struct(F.greatest(a["at"], m["end"]).alias("at"), a["text"].alias("text"))),
-        lambda a: F.concat(a["text"], F.substring(F.col("body"), a["at"] + 1, F.length("body"))))
+
+    def end(at, block):
+        return F.greatest(at, F.array_max(block["end"]))
+
+    def masked_block(block, at):
+        def step(text):
+            return lambda a, m: F.when(m["start"] >= a["at"], F.struct(
+                m["end"].alias("at"), F.concat(a["text"], F.substring(text, a["at"] - at + 1, m["start"] - a["at"]),
+                                               F.lit(mark)).alias("text"))
+            ).otherwise(F.struct(F.greatest(a["at"], m["end"]).alias("at"), a["text"].alias("text")))
+
+        return _let(F.substring("body", at + 1, end(at, block) - at), lambda text: F.aggregate(
+            block, F.struct(at.alias("at"), F.lit("").alias("text")), step(text), lambda a: a["text"]))
+
+    def joined(blocks, reached):
+        rest = F.substring("body", F.element_at(reached, -1) + 1, F.length("body"))
+        return F.array_join(F.concat(F.zip_with(blocks, F.slice(reached, 1, F.size(blocks)), masked_block),
+                                     F.array(rest)), "")
+
+    masked = _let(_blocks(F.col("spans")), lambda blocks: _let(
+        _reached(blocks, end), lambda reached: joined(blocks, reached)))
     changed = scanned.select("row", F.when(F.size("spans") > 0, masked).alias("masked"))
     new = {"text": F.col("masked"), "n_chars": F.length("masked")}
     return changed.select(*(F.coalesce(new[c].cast(t), F.col("row")[c]).alias(c) if c in new else F.col("row")[c].alias(c)

@@ -224,3 +224,25 @@ def test_different_texts_of_one_document_stay(spark):
     left = drop_near_duplicates(spark.createDataFrame(made, "doc_id long, text string, row string")).collect()
     assert sorted(r.text for r in left if r.text) == sorted([text, other])
     assert sorted(r.doc_id for r in left if r.text is None) == [1, 2] and left[0].row in "xyz"
+
+
+def test_many_secrets_in_one_text_match_regular_expressions(spark):
+    rng = random.Random(8)
+    # Invented credentials between ordinary words, some side by side or too short.
+    forms = [lambda: "Token = '" + "".join(rng.choices("abcXYZ019+/", k=rng.randrange(4, 9))) + "'",
+             lambda: "AKIA" + "".join(rng.choices("ABC123", k=rng.randrange(14, 20))),
+             lambda: "".join(rng.choices("0123456789abcdef", k=rng.randrange(20, 40))), lambda: "é word"]
+    text = " ".join(rng.choice(forms)() for _ in range(3000))
+    name = r"""(?i:(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+))"""
+    want = [(m.start(), rank, kind, m.end()) for rank, (kind, pattern, group, least) in enumerate(
+                [("assign", name, 2, 6), ("access", "AKIA[A-Z0-9]+", 0, 20), ("hex", "[0-9a-f]+", 0, 24)])
+            for m in re.finditer(pattern, text, re.ASCII) if len(m.group(group)) >= least]
+    frame = spark.createDataFrame([(1, text)], "doc_id long, text string")
+    found = find_secrets(frame).first()
+    assert [(s.start, s.kind, s.end) for s in found.base] == [(a, kind, b) for a, _, kind, b in sorted(want)]
+    masked, at = [], 0
+    for start, end in sorted((s.start, s.end) for s in found.spans):
+        if start >= at:
+            masked += [text[at:start], "[secret]"]
+        at = max(at, end)
+    assert mask_secrets(frame).first().text == "".join(masked) + text[at:]
