@@ -19,6 +19,8 @@ SQL_FILES = {
     "orders_by_month": "orders_by_month_synced.sql",
     "orders_by_year": "orders_by_year_synced.sql",
     "sync_order_sales": "synced_order_sales.sql",
+    "sync_order_sales_legacy": "order_sales_legacy_synced.sql",
+    "reconcile_order_sales": "order_reconciliation.sql",
     "customer_lifetime_value": "customer_lifetime_value.sql",
     "duplicate_order_numbers": "duplicate_order_numbers.sql",
     "orphan_order_lines": "orphan_order_lines.sql",

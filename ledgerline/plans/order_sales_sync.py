@@ -18,6 +18,7 @@ an error stops the run.  Only the one-row decision reaches the driver.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass, replace
 from datetime import datetime, timedelta
 
@@ -29,7 +30,7 @@ from ledgerline.functions.calendar import (
     parse_utc, ts_lit, utc_date, whole_days_between, year_start,
 )
 from ledgerline.operators import rollups as R
-from ledgerline.operators.sales import order_sales
+from ledgerline.operators.sales import order_sales, order_sales_legacy
 from ledgerline.plans import settings
 from ledgerline.sources.tables import CrmTables
 from ledgerline.sources.month_table import MonthTable
@@ -148,6 +149,38 @@ def restate_sales(crm: CrmTables, targets: SalesTargets, as_of: str, *,
     return targets.sales.read()
 
 
+def bring_up_to(table: MonthTable, facts: Callable[[int, str], DataFrame], as_of: str, *,
+                seed: str = settings.SALES_SEED, step_days: int = settings.SALES_STEP_DAYS,
+                horizon_months: int = settings.RESTATE_MONTHS) -> None:
+    """Load or restate a table of orders, or leave it, by how far its newest row lags ``as_of``.
+
+    ``facts(start, end)`` computes its rows for orders created in that time,
+    both ends inclusive.
+    """
+    decision = (sales_next_range(table.read(), as_of, seed=seed, step_days=step_days, horizon_months=horizon_months)
+                .select("action", F.unix_seconds("from_ts").alias("from_epoch")).first())
+    if decision.action == "load":
+        # The step only bounds one request of a polling loader; here the whole
+        # backlog is one distributed plan, loaded straight through to as_of.
+        table.append(facts(decision.from_epoch, as_of))
+    elif decision.action == "restate":
+        cutoff = restatement_cutoff(as_of, horizon_months)
+        table.replace_after(cutoff, facts(int(cutoff.timestamp()) + 1, as_of))
+
+
+def sync_order_sales_legacy(crm: CrmTables, table: MonthTable, as_of: str, *,
+                            seed: str = settings.SALES_SEED,
+                            step_days: int = settings.SALES_STEP_DAYS,
+                            horizon_months: int = settings.RESTATE_MONTHS) -> DataFrame:
+    """Bring the older four-column order-sales table up to ``as_of`` and return it.
+
+    It has no rollups.  A rerun with the same ``as_of`` changes nothing.
+    """
+    bring_up_to(table, lambda start, end: order_sales_legacy(crm, start, end, sort=False), as_of,
+                seed=seed, step_days=step_days, horizon_months=horizon_months)
+    return table.read()
+
+
 def sync_order_sales(crm: CrmTables, targets: SalesTargets, as_of: str, *,
                      seed: str = settings.SALES_SEED,
                      step_days: int = settings.SALES_STEP_DAYS,
@@ -157,15 +190,8 @@ def sync_order_sales(crm: CrmTables, targets: SalesTargets, as_of: str, *,
     Returns the table as it stands afterwards.  A rerun with the same
     ``as_of`` finds the table current and adds nothing.
     """
-    decision = (sales_next_range(targets.sales.read(), as_of, seed=seed, step_days=step_days,
-                                 horizon_months=horizon_months)
-                .select("action", F.unix_seconds("from_ts").alias("from_epoch")).first())
-    if decision.action == "load":
-        # The step only bounds one request of a polling loader; here the whole
-        # backlog is one distributed plan, loaded straight through to as_of.
-        targets.sales.append(order_sales(crm, decision.from_epoch, as_of, sort=False))
-    elif decision.action == "restate":
-        restate_sales(crm, targets, as_of, horizon_months=horizon_months, refresh=False)
+    bring_up_to(targets.sales, lambda start, end: order_sales(crm, start, end, sort=False), as_of,
+                seed=seed, step_days=step_days, horizon_months=horizon_months)
     refresh_rollups(targets)
     return targets.sales.read()
 

@@ -4,11 +4,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerline import config
+from ledgerline import config, schemas
+from ledgerline.operators import reconciliation
 from ledgerline.operators import rollups as R
 from ledgerline.operators import sales as S
 from ledgerline.plans import order_sales_sync as sync
 from ledgerline.plans import settings
+from ledgerline.sources.month_table import MonthTable
 from ledgerline.sources.tables import read_crm
 
 
@@ -60,6 +62,18 @@ def sync_order_sales(spark: SparkSession, folder: str) -> DataFrame:
     return sync.sync_order_sales(read_crm(spark, folder), targets, settings.AS_OF)
 
 
+def sync_order_sales_legacy(spark: SparkSession, folder: str) -> DataFrame:
+    """Run a sync of the older four-column table at the standard ``as_of`` into a fresh table."""
+    table = MonthTable(spark, f"{config.new_work_folder(spark, 'order-sales')}/order_sales_legacy",
+                       schemas.ORDER_SALES_LEGACY, "created_at")
+    return sync.sync_order_sales_legacy(read_crm(spark, folder), table, settings.AS_OF)
+
+
+def reconcile_order_sales(spark: SparkSession, folder: str) -> DataFrame:
+    """What became of every CRM order in a table synced at the standard ``as_of``, per shop and month."""
+    return reconciliation.reconcile_order_sales(read_crm(spark, folder), sync.first_load_start(), settings.AS_OF)
+
+
 def refresh_rollups(spark: SparkSession, folder: str) -> DataFrame:
     """Sync a fresh table at the standard ``as_of`` and return its refreshed rollups."""
     targets = sync.SalesTargets.at(spark, config.new_work_folder(spark, "order-sales"))

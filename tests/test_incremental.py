@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+from dataclasses import replace
 
 import pytest
 from pyspark.sql import functions as F
@@ -13,6 +14,7 @@ from ledgerline.operators import ads as A
 from ledgerline.operators import sales as S
 from ledgerline.operators.backlog import backlog_ranges
 from ledgerline.plans import calls_sync, order_sales_sync as sync
+from ledgerline.sources.month_table import MonthTable
 from ledgerline.sources.tables import read_crm, read_table
 from tests.helpers import assert_same_rows, rows_of
 
@@ -91,6 +93,20 @@ def test_sync_rerun_adds_nothing(spark, crm, workdir):
     assert len(first) == len({r[0] for r in first})
 
 
+def test_legacy_sync_restates_recent_orders_and_reruns_quietly(spark, crm, workdir):
+    table = MonthTable(spark, f"{workdir}/legacy", schemas.ORDER_SALES_LEGACY, "created_at")
+    newest = set(sync.sync_order_sales_legacy(crm, table, "2020-06-30 12:00:00").collect())
+    # A day and a half after the newest row, the last six months are computed anew.
+    as_of = str(max(r.created_at for r in newest) + dt.timedelta(hours=36))
+    changed = replace(crm, crm_orders=crm.crm_orders.withColumn("order_sum", F.lit(None).cast("decimal(18,2)")))
+    restated = set(sync.sync_order_sales_legacy(changed, table, as_of).collect())
+    cutoff = sync.restatement_cutoff(as_of).replace(tzinfo=None)
+    late = [r for r in restated if r.created_at > cutoff]
+    assert late and all(r.order_sum is None for r in late)
+    assert restated - set(late) == {r for r in newest if r.created_at <= cutoff}
+    assert set(sync.sync_order_sales_legacy(crm, table, max(r.created_at for r in late).isoformat(" ")).collect()) == restated
+
+
 def test_sync_in_steps_keeps_every_order(spark, crm, workdir):
     targets = sync.SalesTargets.at(spark, workdir)
     sync.sync_order_sales(crm, targets, "2019-06-01 00:00:00")
