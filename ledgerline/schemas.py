@@ -105,6 +105,9 @@ ORDER_SALES = _struct(
     "extra_expence decimal(18,2), item_count bigint")
 ORDER_SALES_LEGACY = _struct(
     "order_number string, created_at timestamp, net_price bigint, order_sum decimal(18,2)")
+ORDER_HISTORY = _struct(
+    "order_id bigint, version int, valid_from timestamp, valid_to timestamp, phone_key string, "
+    "client_name string, order_sum decimal(18,2), dop_trata decimal(18,2), status_id bigint")
 ROLLUP = _struct(
     "period date, project_name string, order_count bigint, order_sum decimal(28,2), "
     "net_price bigint, extra_expence decimal(28,2), item_count bigint")
