@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from ledgerline.operators import ads as A
 from ledgerline.operators import baskets as B
 from ledgerline.operators import customers as CU
+from ledgerline.operators import margins
 from ledgerline.operators import models as M
 from ledgerline.operators import order_history as H
 from ledgerline.operators import quality as Q
@@ -193,3 +194,8 @@ def customer_acquisition_return(spark: SparkSession, folder: str) -> DataFrame:
     """What new customers cost per ad source and month, and what they have spent since."""
     return SA.customer_acquisition_return(CU.customer_orders(_orders(spark, folder)), read_table(spark, folder, "shops"),
                                           _attribution(spark, folder), _costs(spark, folder))
+
+
+def product_margins(spark: SparkSession, folder: str) -> DataFrame:
+    """What each product earned per month, after cost of goods."""
+    return margins.product_margins(read_crm(spark, folder))

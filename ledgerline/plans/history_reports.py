@@ -5,8 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerline import config, schemas
+from ledgerline.operators import contacts
 from ledgerline.operators import order_history as H
-from ledgerline.sources.tables import read_crm, read_table
+from ledgerline.operators.calls import calls_table
+from ledgerline.sources.tables import read_call_batches, read_crm, read_table
 from ledgerline.sources.targets import SnapshotTable
 
 
@@ -27,3 +29,9 @@ def fulfilment_times(spark: SparkSession, folder: str) -> DataFrame:
     """How long orders stay in each status, per shop and month."""
     crm = read_crm(spark, folder)
     return H.fulfilment_times(order_history(spark, folder), crm.crm_orders, crm.shops, crm.order_statuses)
+
+
+def customer_timeline(spark: SparkSession, folder: str) -> DataFrame:
+    """Every customer's orders and calls in one history, with the order each contact led up to."""
+    return contacts.customer_timeline(
+        read_table(spark, folder, "crm_orders"), calls_table(read_call_batches(spark, folder)))
