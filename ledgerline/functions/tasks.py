@@ -6,6 +6,7 @@ pandas and numpy -- not this package -- to run these functions.
 
 from __future__ import annotations
 
+import json
 import sys
 import unicodedata
 
@@ -110,3 +111,40 @@ def kmeans_assign(centres, columns, key):
             yield pd.DataFrame({key: pdf[key], "segment": seg.astype("int32"), "distance": dist})
 
     return run
+
+
+def _not_json(name):
+    """NaN and Infinity are read by Python's decoder but are no JSON."""
+    raise ValueError(name)
+
+
+def count_json_fields(batches):
+    """Count every path and type in JSON bodies: columns ``body`` and ``seen_at`` (an integer) in.
+
+    Yields per batch one row per path and type with its values, its bodies and
+    the least and greatest ``seen_at`` of these.  Other texts are left out.
+    """
+    kinds = {dict: "object", list: "array", str: "string", float: "number", bool: "boolean", type(None): "null"}
+    for batch in batches:
+        found: dict[tuple[str, str], list[int]] = {}
+        for body, seen_at in zip(batch["body"], batch["seen_at"]):
+            try:
+                waiting = [("$", json.loads(body, parse_int=float, parse_constant=_not_json))]
+            except (TypeError, ValueError, RecursionError):
+                continue
+            counts: dict[tuple[str, str], int] = {}
+            while waiting:
+                path, value = waiting.pop()
+                field = path, kinds[type(value)]
+                counts[field] = counts.get(field, 0) + 1
+                if isinstance(value, dict):
+                    waiting.extend((f"{path}.{key}", inner) for key, inner in value.items())
+                elif isinstance(value, list):
+                    waiting.extend((f"{path}[]", inner) for inner in value)
+            for field, n in counts.items():
+                values, bodies, first, last = found.get(field, (0, 0, seen_at, seen_at))
+                found[field] = [values + n, bodies + 1, min(first, seen_at), max(last, seen_at)]
+        # A lone surrogate in a key has no UTF-8 form and becomes a question mark.
+        yield pd.DataFrame([(path.encode("utf-8", "replace").decode(), kind, *numbers)
+                            for (path, kind), numbers in found.items()],
+                           columns=["path", "type", "occurrences", "bodies", "first_at", "last_at"])
