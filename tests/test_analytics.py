@@ -310,3 +310,18 @@ def test_identity_components_long_chain(spark):
     got = {r.order_id: (r.component, r.size) for r in CU.identity_components(orders).collect()}
     assert all(got[i] == (1, 120) for i in range(1, 121))
     assert got[500] == (500, 1)
+
+
+def test_repeated_orders_of_a_customer_add_nothing_to_connect(spark, monkeypatch):
+    # Made-up orders: two customers with 100 orders each, who later use one phone.
+    rows = [(i, f"790000000{i % 2}", f"client {i % 2}", 1) for i in range(200)] + [(200, "7900000000", "client 1", 1)]
+    orders = spark.createDataFrame(rows, "id bigint, phone_key string, client_name string, shop_id bigint")
+    connect, seen = CU._smallest_connected, []
+
+    def counted(edges, max_rounds):
+        seen.append(edges.count())
+        return connect(edges, max_rounds)
+
+    monkeypatch.setattr(CU, "_smallest_connected", counted)
+    assert {tuple(r) for r in CU.identity_components(orders).collect()} == {(i, 0, 201) for i in range(201)}
+    assert seen == [1]
