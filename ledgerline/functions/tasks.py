@@ -11,6 +11,7 @@ import sys
 import unicodedata
 
 import pandas as pd
+import pyarrow as pa
 from pyspark import cloudpickle
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -119,17 +120,20 @@ def _not_json(name):
 
 
 def count_json_fields(batches):
-    """Count every path and type in JSON bodies: columns ``body`` and ``seen_at`` (an integer) in.
+    """Count every path and type in JSON bodies: Arrow batches of ``body`` and ``seen_at`` (an integer) in.
 
     Yields per batch one row per path and type with its values, its bodies and
     the least and greatest ``seen_at`` of these.  Other texts are left out.
+    One body at a time becomes a Python text, as bodies are large.
     """
+    names = ["path", "type", "occurrences", "bodies", "first_at", "last_at"]
+    types = [pa.string(), pa.string(), *[pa.int64()] * 4]
     kinds = {dict: "object", list: "array", str: "string", float: "number", bool: "boolean", type(None): "null"}
     for batch in batches:
         found: dict[tuple[str, str], list[int]] = {}
-        for body, seen_at in zip(batch["body"], batch["seen_at"]):
+        for body, seen_at in zip(batch["body"], batch["seen_at"].to_pylist()):
             try:
-                waiting = [("$", json.loads(body, parse_int=float, parse_constant=_not_json))]
+                waiting = [("$", json.loads(body.as_py(), parse_int=float, parse_constant=_not_json))]
             except (TypeError, ValueError, RecursionError):
                 continue
             counts: dict[tuple[str, str], int] = {}
@@ -145,6 +149,6 @@ def count_json_fields(batches):
                 values, bodies, first, last = found.get(field, (0, 0, seen_at, seen_at))
                 found[field] = [values + n, bodies + 1, min(first, seen_at), max(last, seen_at)]
         # A lone surrogate in a key has no UTF-8 form and becomes a question mark.
-        yield pd.DataFrame([(path.encode("utf-8", "replace").decode(), kind, *numbers)
-                            for (path, kind), numbers in found.items()],
-                           columns=["path", "type", "occurrences", "bodies", "first_at", "last_at"])
+        rows = [(path.encode("utf-8", "replace").decode(), kind, *numbers) for (path, kind), numbers in found.items()]
+        columns = zip(*rows) if rows else [()] * len(names)
+        yield pa.RecordBatch.from_arrays([pa.array(column, of) for column, of in zip(columns, types)], names=names)

@@ -18,7 +18,7 @@ def landed_fields(landed: DataFrame, source: str) -> DataFrame:
     that are no JSON are left out.  Tasks count before anything is shuffled.
     """
     counted = (landed.where(F.col("body").isNotNull()).select("body", F.unix_micros("fetched_at").alias("seen_at"))
-               .mapInPandas(tasks.count_json_fields, _COUNTS))
+               .mapInArrow(tasks.count_json_fields, _COUNTS))
     return counted.groupBy(F.lit(source).alias("source"), "path", "type").agg(
         F.sum("occurrences").alias("occurrences"), F.sum("bodies").alias("bodies"),
         F.timestamp_micros(F.min("first_at")).alias("first_at"), F.timestamp_micros(F.max("last_at")).alias("last_at"))

@@ -2,8 +2,12 @@
 
 from __future__ import annotations
 
+import tracemalloc
+
+import pyarrow as pa
 from pyspark.sql import functions as F
 
+from ledgerline.functions.tasks import count_json_fields
 from ledgerline.operators.landed_fields import landed_fields
 from ledgerline.plans import call_reports, landed_reports
 
@@ -33,3 +37,16 @@ def test_fields_agree_with_the_decoded_calls(spark, sf001):
         F.json_array_length("body").isNotNull() & F.col("c.entry_id").isNotNull())
     assert found["calls", "$[].entry_id", "string"] == named.count()
     assert ("ad_stats", "$.data[].costs", "object") in found
+
+
+def test_bodies_become_texts_one_at_a_time():
+    bodies = pa.array(['"' + "é" * 1_000_000 + '"'] * 40)
+    batch = pa.RecordBatch.from_arrays([bodies, pa.array(range(40))], names=["body", "seen_at"])
+    tracemalloc.start()
+    try:
+        found = [row for counted in count_json_fields([batch]) for row in counted.to_pylist()]
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert found == [{"path": "$", "type": "string", "occurrences": 40, "bodies": 40, "first_at": 0, "last_at": 39}]
+    assert peak < 20_000_000
