@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from ledgerline.operators import ads, calls
 from ledgerline.operators.call_analytics import missed_call_callbacks
+from ledgerline.sources.tables import REPLIES_PER_TASK, spread
 
 
 def _below_repartition(df):
@@ -37,6 +38,12 @@ def test_ad_bodies_are_decoded_after_the_spread(spark, workdir):
     assert "from_json" not in _below_repartition(ads.stats_days(rows))
 
 
+def test_tasks_grow_in_number_with_the_landed_replies(spark):
+    cores = spark.sparkContext.defaultParallelism
+    assert spread(spark.range(0, 10, 1, 1)).rdd.getNumPartitions() == cores
+    assert spread(spark.range(0, 5 * cores * REPLIES_PER_TASK, 1, cores)).rdd.getNumPartitions() == 5 * cores
+
+
 def test_reasons_of_damaged_bodies(spark):
     # Deliberately damaged bodies.
     bodies = ['[{"start": 5}] junk', "[null]", '[{"start": -5}]', '[{"start": "x"}]', "[] \n", '{"start": 1}']
