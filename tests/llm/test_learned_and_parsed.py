@@ -14,6 +14,7 @@ from ledgerline.llm.html_extraction import extract_text
 from ledgerline.llm.language_id import identify_languages
 from ledgerline.llm.packing import pack
 from ledgerline.llm.queries import read_vocabulary
+from ledgerline.llm.token_kernels import ChunkEncoder
 from ledgerline.llm.tool_chats import format_tool_chats
 from ledgerline.llm.toxicity import score_toxicity
 
@@ -76,6 +77,22 @@ def test_packed_pieces_are_the_tokens_of_the_documents(spark):
         assert at <= 2048
 
 
+@pytest.mark.skipif("TOKENIZER_DIR" not in os.environ, reason="needs the tokenizer files")
+def test_a_word_is_encoded_once_whatever_sign_follows():
+    from tokenizers import Tokenizer
+
+    vocabulary = read_vocabulary()
+    plain, encoder = Tokenizer.from_str(vocabulary), ChunkEncoder(vocabulary)
+    plain.encode_special_tokens = True
+    words = [f" w{a}{b}" for a in "abcdeéж" for b in "abcdeéж"]
+    texts = ["".join(w + sign for w in words) for sign in ".,;:!?)"]
+    # Made-up signs that could be mistaken for the text between joined chunks, and odd ends of words.
+    texts += ["\0 \0\0 \0 ", " \0", "we'll''s it's'", "a\u0301b, x² x½. Ⅷ- ×a÷", "word\xa0\u3000 word\x1c.", ""]
+    for text, ids in zip(texts, encoder.encode(texts), strict=True):
+        assert np.frombuffer(ids, dtype="<u4").tolist() == plain.encode(text, add_special_tokens=False).ids
+    assert len(encoder.known) < 2 * len(words)
+
+
 def test_main_text_of_pages(spark):
     article = "<h1>Title &amp; more</h1><p>First  <b>bold</b>\n text<p>Second<script>var p='</p>';</script></p>"
     made = [(1, "http://a.example/1", f"<nav>Menu</nav><article>{article}<div class='comments'>Nice</div></article><p>After"),
