@@ -6,15 +6,18 @@ import json
 import os
 import random
 import zlib
+from types import SimpleNamespace
 
 import numpy as np
+import pyarrow as pa
 import pytest
+from pyspark import TaskContext
 
+from ledgerline.llm import token_kernels
 from ledgerline.llm.html_extraction import extract_text
 from ledgerline.llm.language_id import identify_languages
 from ledgerline.llm.packing import pack
 from ledgerline.llm.queries import read_vocabulary
-from ledgerline.llm.token_kernels import ChunkEncoder
 from ledgerline.llm.tool_chats import format_tool_chats
 from ledgerline.llm.toxicity import score_toxicity
 
@@ -82,7 +85,7 @@ def test_a_word_is_encoded_once_whatever_sign_follows():
     from tokenizers import Tokenizer
 
     vocabulary = read_vocabulary()
-    plain, encoder = Tokenizer.from_str(vocabulary), ChunkEncoder(vocabulary)
+    plain, encoder = Tokenizer.from_str(vocabulary), token_kernels.ChunkEncoder(vocabulary)
     plain.encode_special_tokens = True
     words = [f" w{a}{b}" for a in "abcdeéж" for b in "abcdeéж"]
     texts = ["".join(w + sign for w in words) for sign in ".,;:!?)"]
@@ -93,6 +96,24 @@ def test_a_word_is_encoded_once_whatever_sign_follows():
     assert len(encoder.known) < 2 * len(words)
 
 
+def test_long_texts_are_tokenized_in_small_blocks(monkeypatch):
+    sizes = []
+
+    class Encoder:
+        def __init__(self, vocabulary):
+            pass
+
+        def encode(self, texts):
+            sizes.append(sum(map(len, texts)))
+            return [b""] * len(texts)
+
+    monkeypatch.setattr(token_kernels, "ChunkEncoder", Encoder)
+    monkeypatch.setattr(TaskContext, "get", lambda: SimpleNamespace(partitionId=lambda: 0))
+    batch = pa.RecordBatch.from_pydict({"doc_id": list(range(40)), "text": ["a" * 100_000] * 40})
+    made = list(token_kernels.piece_batches(SimpleNamespace(value=""), 2048, 0)([batch]))
+    assert sum(b.num_rows for b in made) == 40 and max(sizes) <= 1 << 20
+
+
 def test_main_text_of_pages(spark):
     article = "<h1>Title &amp; more</h1><p>First  <b>bold</b>\n text<p>Second<script>var p='</p>';</script></p>"
     made = [(1, "http://a.example/1", f"<nav>Menu</nav><article>{article}<div class='comments'>Nice</div></article><p>After"),
